@@ -86,9 +86,20 @@ CSV_TO_SOURCE_NAMES: dict[str, str] = {"VendorID": "vendor_id", "RatecodeID": "r
 VENDOR_COLUMNS: tuple[str, ...] = ("vendor_id", "vendor_name", "vendor_code", "default_payment_type")
 
 
-def struct_type(columns: tuple[tuple[str, str], ...]) -> T.StructType:
+# SQL type names used above and their Spark types.
+SPARK_TYPES: dict[str, T.DataType] = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "timestamp": T.TimestampType(),
+}
+
+
+def struct_type(columns) -> T.StructType:
     """A nullable StructType from (name, SQL type) pairs."""
-    return T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in columns))
+    return T.StructType([T.StructField(n, SPARK_TYPES[t], True) for n, t in columns])
 
 
 TRIP_SOURCE_SCHEMA = struct_type(TRIP_SOURCE_COLUMNS)
