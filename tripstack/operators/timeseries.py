@@ -135,7 +135,7 @@ def activity_sessions(
         silver.filter(F.col(time).isNotNull() & F.col(key).isNotNull())
         .groupBy(key, time)
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("bucket", F.date_trunc("hour", F.col(time)))
+        .withColumn("bucket", F.floor(F.unix_timestamp(F.col(time)) / 3600))
     )
     w1 = Window.partitionBy(key, "bucket").orderBy(time)
     prev = F.lag(time).over(w1)
