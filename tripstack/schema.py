@@ -50,6 +50,14 @@ CHANGE_LOG_COLUMNS: tuple[str, ...] = (
     "trip_id",
 ) + CHANGE_VALUE_COLUMNS
 
+_SOURCE_TYPES = dict(TRIP_SOURCE_COLUMNS)
+CHANGE_LOG_TYPES: tuple[tuple[str, str], ...] = (
+    ("commit_id", "bigint"),
+    ("commit_ts", "timestamp_ntz"),
+    ("change_type", "string"),
+    ("trip_id", "bigint"),
+) + tuple((c, _SOURCE_TYPES[c]) for c in CHANGE_VALUE_COLUMNS)
+
 # Header names of the landing CSV files, in their usual order.
 CSV_HEADER_COLUMNS: tuple[str, ...] = (
     "trip_id",

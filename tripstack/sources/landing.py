@@ -28,12 +28,14 @@ def strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
-def lines_from_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+def lines_from_folder(spark: SparkSession, folder: str, stream: bool = False, header: bool = False) -> DataFrame:
     """Numbered lines of every CSV file under `folder` (batch or stream).
 
     Each file is read whole by one task and split on newlines; `file_name` is
     the path relative to `folder`.  Landing files are small chunks, so a file
-    fits in a task.
+    fits in a task.  With `header`, each line also carries its file's first
+    line (carriage return removed), taken from the same file row, so no join
+    is needed and the reader also works on a stream.
     """
     reader = spark.readStream if stream else spark.read
     files = (
@@ -46,9 +48,10 @@ def lines_from_folder(spark: SparkSession, folder: str, stream: bool = False) ->
     )
     prefix = folder.rstrip("/") + "/"
     rel = F.regexp_replace(F.regexp_replace("path", "^file:", ""), "^" + _regex_quote(prefix), "")
-    text = F.regexp_replace("value", "\n$", "")
-    return files.select(rel.alias("file_name"), F.posexplode(F.split(text, "\n", -1)).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    lines = F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)
+    extra = [strip_cr(F.get(lines, 0)).alias("header")] if header else []
+    return files.select(rel.alias("file_name"), *extra, F.posexplode(lines).alias("pos", "line")).select(
+        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", *(["header"] if header else [])
     )
 
 
