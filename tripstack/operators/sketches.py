@@ -62,5 +62,5 @@ def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 7) -> Da
     probability in every stratum makes it a stratified sample of any key.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    unit = F.bitwise_and(h, F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+    unit = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
     return df.filter(unit < F.lit(fraction))

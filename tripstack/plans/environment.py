@@ -18,8 +18,13 @@ ENVIRONMENTS = ("dev", "staging", "prod")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared storage folder configured for the cluster (`spark.checkpoint.dir`)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared storage folder configured for the cluster (`spark.checkpoint.dir`,
+    or the checkpoint folder set on the context)."""
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for tables and checkpoints")
     return root

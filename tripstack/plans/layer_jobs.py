@@ -79,3 +79,14 @@ def stream_expectation_metrics(spark: SparkSession, source_dir: str) -> DataFram
     env.ensure_schema(spark)
     refresh.run_trip_hops(spark, env, refresh.trip_source(spark, source_dir), quarantine=False)
     return rule_totals(spark, env.data_dir("silver_rule_metrics"), TRIP_RULES)
+
+
+def bronze_from_source_or_landing(spark: SparkSession, source_dir: str, landing_folder: str) -> DataFrame:
+    """Bronze trips from the source table, or from the CSV landing folder when
+    the table cannot be read; returns the stored bronze rows."""
+    env = Environment.scratch(spark)
+    env.ensure_schema(spark)
+    source, version = refresh.source_or_landing(spark, source_dir, landing_folder)
+    hops.start_bronze(source, env, refresh.AVAILABLE_NOW, version).awaitTermination()
+    register_table(spark, env, hops.BRONZE, env.data_dir(hops.BRONZE, version), "bronze", "trips")
+    return _stored(spark, env, hops.BRONZE).select(*TRIP_COLUMNS, "_ingested_at")

@@ -18,6 +18,7 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from tripstack.operators.quality import TRIP_RULES
 from tripstack.plans import layers
 from tripstack.plans.environment import Environment
 from tripstack.sinks.tables import register_table, replace_table
-from tripstack.sources import tables
+from tripstack.sources import landing, tables
 from tripstack.streaming import hops
 from tripstack.streaming.metrics import append_metrics, observed_metrics
 
@@ -86,6 +87,29 @@ def layer_counts(spark: SparkSession, env: Environment) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, quality string, domain string, row_count bigint")
 
 
+def landing_source(spark: SparkSession, landing_folder: str) -> DataFrame:
+    """Accepted rows of the CSV landing folder as a trip stream (landed_at null)."""
+    lines = landing.lines_from_folder(spark, landing_folder, stream=True, header=True)
+    return landing.as_trip_rows(landing.accepted_rows(landing.parse_lines(lines)))
+
+
+def source_or_landing(spark: SparkSession, source_dir: str, landing_folder: str) -> tuple[DataFrame, str]:
+    """The trip source stream if it can be defined, else the CSV landing folder.
+
+    Only a failure to define the stream (missing or unreadable table) switches
+    sources; failures after the stream starts do not.  Returns the stream and
+    the storage version to use: each source has its own folders and
+    checkpoints, so switching means a full refresh.
+    """
+    try:
+        source = trip_source(spark, source_dir)
+        log.info("bronze trips: reading the trip source table")
+        return source, "v0"
+    except AnalysisException as err:
+        log.warning("bronze trips: trip source unreadable (%s); reading the CSV landing folder", err.getCondition())
+        return landing_source(spark, landing_folder), "csv"
+
+
 def trip_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """The trip source as a stream, after checking its schema (nothing is written on failure)."""
     require_schema(tables.read_table(spark, source_dir, tables.TRIP_RECORDS).schema)
@@ -131,6 +155,32 @@ def refresh_gold_days(spark: SparkSession, env: Environment, days: DataFrame) ->
         spark.catalog.refreshTable(f"{env.schema}.{name}")
 
 
+def start_gold_days(spark: SparkSession, env: Environment, trigger: dict, version: str = "v0"):
+    """Stream silver's new rows and recompute gold for the pickup days they touch."""
+    silver_path = env.data_dir(hops.SILVER, version)
+
+    def gold_batch(batch: DataFrame, batch_id: int) -> None:
+        refresh_gold_days(batch.sparkSession, env, batch.select("trip_date"))
+
+    return (
+        spark.readStream.schema(spark.read.parquet(silver_path).schema)
+        .parquet(silver_path)
+        .writeStream.foreachBatch(gold_batch)
+        .option("checkpointLocation", env.checkpoint_dir("gold_days", version))
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def incremental_refresh(spark: SparkSession, env: Environment, source: DataFrame, version: str = "v0") -> None:
+    """Take pending source rows through bronze and silver, then refresh gold
+    only for the pickup days present in the new silver rows (late rows revise
+    their old day; untouched days are not rewritten)."""
+    env.ensure_schema(spark)
+    run_trip_hops(spark, env, source, AVAILABLE_NOW, version, quarantine=False)
+    start_gold_days(spark, env, AVAILABLE_NOW, version).awaitTermination()
+
+
 def continuous_refresh(
     spark: SparkSession,
     env: Environment,
@@ -161,19 +211,7 @@ def continuous_refresh(
         queries.append(silver)
         silver.processAllAvailable()
         hops.register_stream_tables(spark, env, version)
-        silver_path = env.data_dir(hops.SILVER, version)
-
-        def gold_batch(batch: DataFrame, batch_id: int) -> None:
-            refresh_gold_days(batch.sparkSession, env, batch.select("trip_date"))
-
-        gold = (
-            spark.readStream.schema(spark.read.parquet(silver_path).schema)
-            .parquet(silver_path)
-            .writeStream.foreachBatch(gold_batch)
-            .option("checkpointLocation", env.checkpoint_dir("gold_days", version))
-            .trigger(**trigger)
-            .start()
-        )
+        gold = start_gold_days(spark, env, trigger, version)
         queries.append(gold)
         if run_seconds is None:
             for q in queries:

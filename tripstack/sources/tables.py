@@ -30,15 +30,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A source table as an append-only stream: existing files, then new ones.
 
-    A file stream needs a directory.  When the table is a single Parquet file,
+    Each new file is one delivery; files are picked up in arrival order.  A
+    file stream needs a directory.  When the table is a single Parquet file,
     the stream watches its directory with a glob that matches that file only;
     when it is a folder, every Parquet file added to it is a new delivery.
     """
     path = table_path(source_dir, name)
-    schema = spark.read.parquet(path).schema
+    folder = "://" in path or os.path.isdir(path)
+    schema = spark.read.option("recursiveFileLookup", folder).parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" in path or os.path.isdir(path):
-        return reader.option("pathGlobFilter", "*.parquet").parquet(path)
+    if folder:
+        return reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
