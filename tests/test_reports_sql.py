@@ -41,12 +41,13 @@ CASES = {
     "trip_version_history": (reports.trip_version_history, reports.TRIP_VERSION_HISTORY_SQL),
     "change_commit_summary": (reports.change_commit_summary, reports.CHANGE_COMMIT_SUMMARY_SQL),
     "append_only_commits": (reports.append_only_commits, reports.APPEND_ONLY_COMMITS_SQL),
+    "silver_trip_rows": (jobs.silver_from_source, jobs.SILVER_TRIPS_SQL),
+    "trip_time_columns": (jobs.trip_time_columns, jobs.TRIP_TIME_COLUMNS_SQL),
+    "trip_rule_flags": (jobs.trip_rule_flags, jobs.TRIP_RULE_FLAGS_SQL),
+    "trips_with_both_times": (jobs.trips_with_both_times, jobs.TRIPS_WITH_BOTH_TIMES_SQL),
+    "silver_vendor_rows": (jobs.silver_vendor_rows, jobs.SILVER_VENDORS_SQL),
 }
 
-# Reports whose ties are interchangeable: compare only the key columns.
-KEY_ONLY = {"trip_dedup_latest": ["trip_id"]}
-
-
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_report_matches_sql(spark, request, folder, name):

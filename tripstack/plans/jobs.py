@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstack.functions import duration_minutes, epoch_seconds, round_half_up, trip_date
 from tripstack.operators import quality
 from tripstack.plans import layers
 from tripstack.plans import sqltext as sql
@@ -62,7 +63,7 @@ FROM vendor_master
 # Silver vendor rows without the ingestion stamp.
 SILVER_VENDORS_SQL = """
 SELECT vendor_id, vendor_name, vendor_code, default_payment_type,
-       trim(vendor_name, ' ') AS vendor_name_clean, upper(vendor_code) AS vendor_code_upper
+       trim(vendor_name, ' ') AS vendor_name_clean, upper(replace(vendor_code, 'ß', 'ss')) AS vendor_code_upper
 FROM vendor_master WHERE vendor_id IS NOT NULL
 """
 
@@ -100,3 +101,69 @@ def expectation_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_trip_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trip rows that the silver drop rules remove, with the rules each failed."""
     return quality.failing_any(source_trips(spark, source_dir), quality.TRIP_RULES)
+
+
+# Whole-second epochs, duration, calendar day and rounding of every trip row.
+TRIP_TIME_COLUMNS_SQL = f"""
+SELECT trip_id, landed_at, floor(epoch(tpep_pickup_datetime))::BIGINT AS pickup_epoch_seconds,
+       floor(epoch(tpep_dropoff_datetime))::BIGINT AS dropoff_epoch_seconds,
+       {sql.duration()} AS trip_duration_minutes, CAST(tpep_pickup_datetime AS DATE) AS trip_date,
+       CAST(round(CAST(fare_amount AS DECIMAL(38,12)), 2) AS DOUBLE) AS fare_rounded
+FROM trip_records
+"""
+
+
+def trip_time_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per trip row: whole-second epochs, rounded duration, pickup day, rounded fare."""
+    return source_trips(spark, source_dir).select(
+        "trip_id",
+        "landed_at",
+        epoch_seconds("tpep_pickup_datetime").alias("pickup_epoch_seconds"),
+        epoch_seconds("tpep_dropoff_datetime").alias("dropoff_epoch_seconds"),
+        duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime").alias("trip_duration_minutes"),
+        trip_date("tpep_pickup_datetime").alias("trip_date"),
+        round_half_up("fare_amount").alias("fare_rounded"),
+    )
+
+
+# Every trip row with the pass flag of each trip rule (warn rows are kept).
+TRIP_RULE_FLAGS_SQL = """
+SELECT trip_id, landed_at,
+       coalesce(tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL, false) AS valid_pickup_dropoff,
+       coalesce(trip_distance > 0, false) AS valid_trip_distance,
+       coalesce(fare_amount >= 0, false) AS valid_fare_amount
+FROM trip_records
+"""
+
+
+def trip_rule_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every trip row with one pass flag per rule; nothing is dropped."""
+    return source_trips(spark, source_dir).select(
+        "trip_id", "landed_at", *[r.passed().alias(r.name) for r in quality.TRIP_RULES]
+    )
+
+
+# Trip rows whose pickup and dropoff times are both present.
+TRIPS_WITH_BOTH_TIMES_SQL = """
+SELECT * FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+"""
+
+
+def trips_with_both_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip rows passing the not-null predicate of the warn rule."""
+    return source_trips(spark, source_dir).filter(quality.TRIP_RULES[0].condition())
+
+
+def silver_vendor_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned vendor rows (trimmed names, upper-cased codes), without the stamp."""
+    vendors = tables.read_table(spark, source_dir, tables.VENDOR_MASTER)
+    return layers.silver_vendors(vendors)
+
+
+def stamped_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every trip row stamped with the batch's processing time."""
+    return layers.bronze_trips(source_trips(spark, source_dir))
+
+
+# Silver trip rows with their duration.
+SILVER_TRIP_ROWS_SQL = SILVER_TRIPS_SQL

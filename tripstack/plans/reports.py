@@ -80,7 +80,7 @@ def vendor_unmatched_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 VENDOR_MASTER_CONFLICTS_SQL = """
-WITH c AS (SELECT vendor_id, trim(vendor_name, ' ') AS name, upper(vendor_code) AS code, default_payment_type
+WITH c AS (SELECT vendor_id, trim(vendor_name, ' ') AS name, upper(replace(vendor_code, 'ß', 'ss')) AS code, default_payment_type
            FROM vendor_master WHERE vendor_id IS NOT NULL)
 SELECT vendor_id, count(DISTINCT (name, code, default_payment_type)) AS variants,
        list_sort(list_distinct(list(name) FILTER (WHERE name IS NOT NULL))) AS names

@@ -89,3 +89,19 @@ def stream_hourly_zip_counts_watermarked(spark: SparkSession, source_dir: str) -
     )
     query.awaitTermination()
     return spark.read.parquet(path)
+
+
+def stream_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trip source read as a stream (existing rows, then appends) into a file sink."""
+    env = _env(spark)
+    path = env.data_dir("trip_source_copy")
+    query = (
+        tables.stream_table(spark, source_dir, tables.TRIP_RECORDS)
+        .writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", env.checkpoint_dir("trip_source_copy"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(path)
