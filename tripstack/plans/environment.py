@@ -18,16 +18,30 @@ ENVIRONMENTS = ("dev", "staging", "prod")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared storage folder configured for the cluster (`spark.checkpoint.dir`,
-    or the checkpoint folder set on the context)."""
+    """The shared storage folder the cluster names.
+
+    `spark.checkpoint.dir` first (or the checkpoint folder set on the
+    context); without one, the catalog's warehouse folder, which is where the
+    cluster keeps its tables anyway.
+    """
     root = (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
     )
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for tables and checkpoints")
-    return root
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
+        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+    return os.path.join(warehouse, "_tripstack")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the context a checkpoint folder under the shared root if it has none,
+    so `DataFrame.checkpoint()` writes to shared storage."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), "checkpoints"))
 
 
 @dataclass(frozen=True)
