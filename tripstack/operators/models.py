@@ -17,6 +17,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstack.operators.timeseries import small_table
+
 FARE_FEATURES = ("trip_distance", "trip_duration_minutes")
 
 
@@ -103,7 +105,7 @@ def demand_forecast(silver: DataFrame, weeks: int = 4) -> DataFrame:
     weekday and hour over the last `weeks` weeks, and the same hour over the
     last seven days; hours without trips count as zero.
     """
-    counts = hourly_counts(silver)
+    counts = small_table(hourly_counts(silver))
     last = counts.agg(F.max("day")).scalar()
     target = F.date_add(last, 1)
     recent = counts.filter(F.col("day") > F.date_sub(last, 7 * weeks))

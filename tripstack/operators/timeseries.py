@@ -12,10 +12,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstack.functions import exact, round_half_up, trip_date
+from tripstack.plans.environment import ensure_checkpoint_dir
 
 MICROS_PER_MINUTE = 60_000_000
 
 
+def small_table(df: DataFrame) -> DataFrame:
+    """Materialise a small aggregate that a plan uses several times.
+
+    Each use would otherwise re-run the scan and aggregation over the trips
+    (differently pruned uses do not share an exchange).  The aggregate (one
+    row per day, or per zip, day and hour) is written once with `checkpoint()` to the shared
+    checkpoint folder, which also cuts its lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def daily_pieces(silver: DataFrame) -> DataFrame:
     """Per non-null pickup day: trips and the exact fare sum."""
     return (
@@ -27,17 +40,32 @@ def daily_pieces(silver: DataFrame) -> DataFrame:
 
 
 def rolling_revenue(silver: DataFrame, days: int = 7) -> DataFrame:
-    """Per day: its revenue, and revenue and trips over the `days` days ending on it."""
+    """Per day: its revenue, and revenue and trips over the `days` days ending on it.
+
+    One pass: each day contributes to itself (offset 0) and the following
+    days; a grouped sum per target day gives the trailing totals, and the
+    offset-0 part gives the day's own revenue, so no join or second scan.
+    """
     daily = daily_pieces(silver)
     spread = daily.select(
-        F.explode(F.sequence("trip_date", F.date_add("trip_date", days - 1))).alias("target"), "trips", "fare"
+        F.posexplode(F.sequence("trip_date", F.date_add("trip_date", days - 1))).alias("offset", "target"), "trips", "fare"
     )
-    trailing = spread.groupBy("target").agg(F.sum("fare").alias("fare_w"), F.sum("trips").alias("trips_w"))
-    return daily.join(trailing, daily["trip_date"] == trailing["target"]).select(
-        "trip_date",
-        round_half_up("fare").alias("day_revenue"),
-        round_half_up("fare_w").alias(f"revenue_{days}d"),
-        F.col("trips_w").alias(f"trips_{days}d"),
+    own = F.col("offset") == 0
+    return (
+        spread.groupBy("target")
+        .agg(
+            F.max(own.cast("int")).alias("occurs"),
+            F.sum(F.when(own, F.col("fare"))).alias("day_fare"),
+            F.sum("fare").alias("fare_w"),
+            F.sum("trips").alias("trips_w"),
+        )
+        .filter(F.col("occurs") == 1)
+        .select(
+            F.col("target").alias("trip_date"),
+            round_half_up("day_fare").alias("day_revenue"),
+            round_half_up("fare_w").alias(f"revenue_{days}d"),
+            F.col("trips_w").alias(f"trips_{days}d"),
+        )
     )
 
 
@@ -67,7 +95,7 @@ def daily_revenue_anomalies(silver: DataFrame, days: int = 28, threshold: float
     A day is scored once `days` full days precede it since the first day.
     The deviation is taken in two passes (mean first) for accuracy.
     """
-    daily = daily_pieces(silver).select("trip_date", F.col("fare").cast("double").alias("revenue"))
+    daily = small_table(daily_pieces(silver).select("trip_date", F.col("fare").cast("double").alias("revenue")))
     first = daily.agg(F.min("trip_date")).scalar()
     contrib = daily.select(
         F.explode(F.sequence(F.date_add("trip_date", 1), F.date_add("trip_date", days))).alias("target"),
@@ -101,10 +129,12 @@ def daily_summary_calendar(silver: DataFrame) -> DataFrame:
     """The daily operations summary on every calendar day between the first and
     last trip day (zeros on empty days), plus the null-date row if any."""
     dated = silver.withColumn("trip_date", trip_date("tpep_pickup_datetime"))
-    summary = dated.groupBy("trip_date").agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        round_half_up(F.avg(exact("trip_duration_minutes"))).alias("avg_duration_minutes"),
-        round_half_up(F.sum(exact("fare_amount"))).alias("total_fare_revenue"),
+    summary = small_table(
+        dated.groupBy("trip_date").agg(
+            F.count(F.lit(1)).alias("total_trips"),
+            round_half_up(F.avg(exact("trip_duration_minutes"))).alias("avg_duration_minutes"),
+            round_half_up(F.sum(exact("fare_amount"))).alias("total_fare_revenue"),
+        )
     )
     calendar = (
         summary.filter(F.col("trip_date").isNotNull())
