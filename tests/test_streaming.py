@@ -152,3 +152,11 @@ def test_latest_per_key_is_max_by(spark):
     got = sorted(tuple(r) for r in changes.latest_per_key(df, "k", "t").collect())
     assert got == [(1, 3, "b"), (2, 2, "c")]
     assert uuid.uuid4()
+
+
+def test_run_expectation_report_equals_source_counts(spark, odd):
+    e = Environment.scratch(spark, "dev")
+    refresh.triggered_refresh(spark, e, odd)
+    got = {(r.table_name, r.rule): (r.action, r.passed, r.failed) for r in refresh.run_expectation_report(spark, e).collect()}
+    want = {(r.table_name, r.rule): (r.action, r.passed, r.failed) for r in jobs.expectation_report(spark, odd).collect()}
+    assert got == want

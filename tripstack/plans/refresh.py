@@ -19,11 +19,11 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.operators.checks import require_schema
-from tripstack.operators.quality import TRIP_RULES
+from tripstack.operators.quality import TRIP_RULES, VENDOR_RULES, rule_count_columns
 from tripstack.plans import layers
 from tripstack.plans.environment import Environment
 from tripstack.sinks.tables import register_table, replace_table
@@ -60,11 +60,43 @@ def run_trip_hops(
 
 
 def refresh_vendors(spark: SparkSession, env: Environment, source_dir: str) -> None:
-    """Replace bronze vendors from the lookup, then silver vendors from stored bronze."""
+    """Replace bronze vendors from the lookup, then silver vendors from stored bronze.
+
+    The vendor rule is observed on the rows the silver write reads, so its
+    counts come from the same run that writes the table; they are stored
+    with the trip rule metrics.
+    """
     bronze = layers.bronze_vendors(tables.read_table(spark, source_dir, tables.VENDOR_MASTER))
     replace_table(spark, env, BRONZE_VENDORS, bronze, "bronze", "vendors")
-    silver = layers.silver_vendors(spark.table(f"{env.schema}.{BRONZE_VENDORS}"))
-    replace_table(spark, env, SILVER_VENDORS, silver, "silver", "vendors")
+    seen = Observation("vendor_rules")
+    checked = spark.table(f"{env.schema}.{BRONZE_VENDORS}").observe(
+        seen, F.count(F.lit(1)).alias("rows"), *rule_count_columns(VENDOR_RULES)
+    )
+    replace_table(spark, env, SILVER_VENDORS, layers.silver_vendors(checked), "silver", "vendors")
+    store_metrics(spark, env, [(SILVER_VENDORS, 0, seen.get)], VENDOR_RULES)
+
+
+def metrics_path(env: Environment, version: str = "v0") -> str:
+    return _metrics_path(env, version)
+
+
+def store_metrics(spark: SparkSession, env: Environment, collected: list[tuple], rules, version: str = "v0") -> None:
+    append_metrics(spark, _metrics_path(env, version), collected, rules)
+
+
+def run_expectation_report(spark: SparkSession, env: Environment, version: str = "v0") -> DataFrame:
+    """(table_name, rule, action, passed, failed) from the counts a run stored.
+
+    Trip rules come from the silver stream's batches, the vendor rule from the
+    silver vendor write; each (query, batch) counts once.
+    """
+    stored = spark.read.parquet(_metrics_path(env, version)).dropDuplicates(["query_id", "batch_id", "rule"])
+    table = F.when(F.col("query_id") == SILVER_VENDORS, F.lit(SILVER_VENDORS)).otherwise(F.lit(hops.SILVER))
+    return (
+        stored.withColumn("table_name", table)
+        .groupBy("table_name", "rule", "action")
+        .agg(F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed"))
+    )
 
 
 def stored_silver(spark: SparkSession, env: Environment) -> DataFrame:

@@ -51,7 +51,8 @@ def append_metrics(spark: SparkSession, path: str, collected: list[tuple], rules
 
 def rule_totals(spark: SparkSession, path: str, rules: Sequence[Rule]) -> DataFrame:
     """Totals per rule over all stored batches, each (query, batch) counted once."""
-    stored = spark.read.parquet(path).dropDuplicates(["query_id", "batch_id", "rule"])
+    names = [r.name for r in rules]
+    stored = spark.read.parquet(path).filter(F.col("rule").isin(names)).dropDuplicates(["query_id", "batch_id", "rule"])
     totals = stored.groupBy("rule", "action").agg(
         F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed")
     )
