@@ -19,7 +19,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.operators.checks import require_schema
@@ -62,18 +62,15 @@ def run_trip_hops(
 def refresh_vendors(spark: SparkSession, env: Environment, source_dir: str) -> None:
     """Replace bronze vendors from the lookup, then silver vendors from stored bronze.
 
-    The vendor rule is observed on the rows the silver write reads, so its
-    counts come from the same run that writes the table; they are stored
-    with the trip rule metrics.
+    The vendor rule is counted over the stored bronze rows the silver write
+    reads, in the same run, and stored with the trip rule metrics.
     """
     bronze = layers.bronze_vendors(tables.read_table(spark, source_dir, tables.VENDOR_MASTER))
     replace_table(spark, env, BRONZE_VENDORS, bronze, "bronze", "vendors")
-    seen = Observation("vendor_rules")
-    checked = spark.table(f"{env.schema}.{BRONZE_VENDORS}").observe(
-        seen, F.count(F.lit(1)).alias("rows"), *rule_count_columns(VENDOR_RULES)
-    )
-    replace_table(spark, env, SILVER_VENDORS, layers.silver_vendors(checked), "silver", "vendors")
-    store_metrics(spark, env, [(SILVER_VENDORS, 0, seen.get)], VENDOR_RULES)
+    stored = spark.table(f"{env.schema}.{BRONZE_VENDORS}")
+    replace_table(spark, env, SILVER_VENDORS, layers.silver_vendors(stored), "silver", "vendors")
+    counts = stored.agg(F.count(F.lit(1)).alias("rows"), *rule_count_columns(VENDOR_RULES)).first().asDict()
+    store_metrics(spark, env, [(SILVER_VENDORS, 0, counts)], VENDOR_RULES)
 
 
 def metrics_path(env: Environment, version: str = "v0") -> str:
