@@ -117,8 +117,9 @@ def parse_lines(lines_with_headers: DataFrame, columns=CSV_HEADER_COLUMNS) -> Da
     field parses for its column; columns absent from the header are null.
     Rejected lines carry the first reason found.
 
-    The work is staged (split once, pick raw fields once, then type them) so
-    that no intermediate array is recomputed per column.
+    The work is staged (split once, pick and unquote each column's field
+    once, then type it) so that no intermediate is recomputed per column, and
+    every step is a code-generated expression (no lambda functions).
     """
     text = strip_cr(F.col("line"))
     split = lines_with_headers.select(
@@ -130,8 +131,7 @@ def parse_lines(lines_with_headers: DataFrame, columns=CSV_HEADER_COLUMNS) -> Da
         F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD_PATTERN), 1).alias("raw_fields"),
         F.split("header", ",", -1).alias("header_fields"),
     )
-    unquoted = split.withColumn("fields", F.transform("raw_fields", _unquote))
-    picked = unquoted.select(
+    picked = split.select(
         "file_name",
         "line_no",
         "line",
@@ -141,7 +141,7 @@ def parse_lines(lines_with_headers: DataFrame, columns=CSV_HEADER_COLUMNS) -> Da
         F.size("header_fields").alias("n_header"),
         (F.concat_ws(",", "raw_fields") == F.col("text")).alias("well_quoted"),
         *[
-            F.get("fields", F.array_position("header_fields", F.lit(name)).cast("int") - 1).alias(f"_raw_{i}")
+            _unquote(F.get("raw_fields", F.array_position("header_fields", F.lit(name)).cast("int") - 1)).alias(f"_raw_{i}")
             for i, name in enumerate(columns)
         ],
     )
@@ -156,7 +156,7 @@ def parse_lines(lines_with_headers: DataFrame, columns=CSV_HEADER_COLUMNS) -> Da
         F.when(F.col("header").isNull(), F.lit("no_header"))
         .when(~F.col("well_quoted"), F.lit("unbalanced_quotes"))
         .when(F.col("n_fields") != F.col("n_header"), F.lit("field_count"))
-        .otherwise(F.get(F.filter(F.array(*bad), lambda r: r.isNotNull()), 0))
+        .otherwise(F.coalesce(*bad))
     )
     status = F.when(skipped, F.lit("skipped")).when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     # One generated row per line: a later filter on `status` stays above the
