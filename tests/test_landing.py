@@ -176,3 +176,15 @@ def test_header_drift(spark, odd):
         assert g.unexpected_columns == [c for c in fields if c not in CSV_HEADER_COLUMNS]
         assert g.crlf == head.endswith("\r")
         assert g.data_lines == n
+
+
+def test_load_writes_accepted_and_quarantine_tables(spark, odd):
+    from tripstack.plans.environment import Environment
+
+    env = Environment.scratch(spark)
+    lines = landing_jobs.landing_lines(spark, odd)
+    accepted = landing_jobs.load_landing_lines(spark, env, lines)
+    quarantine = spark.table(f"{env.schema}.{landing_jobs.CSV_QUARANTINE}")
+    skipped = landing_jobs.parsed_landing(spark, odd).filter("status = 'skipped'").count()
+    assert accepted.count() + quarantine.count() + skipped == lines.count()
+    assert quarantine.columns == ["file_name", "line_no", "text", "reason"]
