@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,7 +150,6 @@ def test_latest_per_key_is_max_by(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 3, "b"), (2, 2, "c")], "k int, t int, v string")
     got = sorted(tuple(r) for r in changes.latest_per_key(df, "k", "t").collect())
     assert got == [(1, 3, "b"), (2, 2, "c")]
-    assert uuid.uuid4()
 
 
 def test_run_expectation_report_equals_source_counts(spark, odd):

@@ -164,6 +164,3 @@ def stamped_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every trip row stamped with the batch's processing time."""
     return layers.bronze_trips(source_trips(spark, source_dir))
 
-
-# Silver trip rows with their duration.
-SILVER_TRIP_ROWS_SQL = SILVER_TRIPS_SQL

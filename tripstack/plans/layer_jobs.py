@@ -90,3 +90,11 @@ def bronze_from_source_or_landing(spark: SparkSession, source_dir: str, landing_
     hops.start_bronze(source, env, refresh.AVAILABLE_NOW, version).awaitTermination()
     register_table(spark, env, hops.BRONZE, env.data_dir(hops.BRONZE, version), "bronze", "trips")
     return _stored(spark, env, hops.BRONZE).select(*TRIP_COLUMNS, "_ingested_at")
+
+
+def expectation_report_of_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule pass and fail counts as stored by one triggered refresh: trip rules
+    from the silver stream's batches, the vendor rule from the vendor refresh."""
+    env = Environment.scratch(spark)
+    refresh.triggered_refresh(spark, env, source_dir)
+    return refresh.run_expectation_report(spark, env)
