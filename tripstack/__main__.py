@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--source", required=True, help="folder holding the source tables")
     r.add_argument("--mode", choices=("triggered", "continuous", "full"), default="triggered")
     r.add_argument("--interval", default="1 minute", help="trigger interval in continuous mode")
-    r.add_argument("--run-seconds", type=float, default=None, help="stop continuous mode after this long")
+    r.add_argument("--run-seconds", type=float, default=None, help="stop continuous mode after this long (default: run until stopped)")
     q = sub.add_parser("report", help="write one report as Parquet")
     q.add_argument("name")
     q.add_argument("--source", required=True)
@@ -48,7 +48,9 @@ def main(argv: list[str] | None = None) -> None:
         elif args.mode == "full":
             counts = refresh.full_refresh(spark, env, args.source)
         else:
-            counts = refresh.continuous_refresh(spark, env, args.source, args.interval, args.run_seconds)
+            # Without --run-seconds the job keeps running until it is stopped.
+            run_for = args.run_seconds if args.run_seconds is not None else float("inf")
+            counts = refresh.continuous_refresh(spark, env, args.source, args.interval, run_for)
         counts.show(truncate=False)
     else:
         find_report(args.name)(spark, args.source).write.mode("errorifexists").parquet(args.out)
