@@ -94,3 +94,16 @@ def test_source_fallback_reads_landing_when_table_missing(spark, scratch_dir):
     r = got[0]
     assert r.vendor_id == 1 and r.rate_code_id == 1 and r.landed_at is None and r._ingested_at is not None
     assert r.tpep_pickup_datetime == dt.datetime(2026, 1, 3, 9, 0, 0, 250000)
+
+
+def test_catalog_table_source_and_fallback(spark, sf0001, scratch_dir):
+    from tripstack.plans import refresh
+
+    path = os.path.join(scratch_dir, "src")
+    spark.read.parquet(os.path.join(sf0001, "trip_records.parquet")).write.parquet(path)
+    spark.sql(f"CREATE TABLE trip_source_{os.path.basename(scratch_dir).replace('-', '_')} USING parquet LOCATION '{path}'")
+    name = f"trip_source_{os.path.basename(scratch_dir).replace('-', '_')}"
+    stream, version = refresh.source_or_landing(spark, sf0001, scratch_dir, table_name=name)
+    assert version == "v0" and stream.isStreaming
+    stream, version = refresh.source_or_landing(spark, sf0001, scratch_dir, table_name="no_such_trip_table")
+    assert version == "csv" and stream.isStreaming

@@ -122,16 +122,26 @@ def landing_source(spark: SparkSession, landing_folder: str) -> DataFrame:
     return landing.as_trip_rows(landing.accepted_rows(landing.parse_lines(lines)))
 
 
-def source_or_landing(spark: SparkSession, source_dir: str, landing_folder: str) -> tuple[DataFrame, str]:
+def catalog_trip_source(spark: SparkSession, table_name: str) -> DataFrame:
+    """A catalog trip table as a stream, after checking its schema."""
+    source = tables.stream_catalog_table(spark, table_name)
+    require_schema(source.schema)
+    return source
+
+
+def source_or_landing(
+    spark: SparkSession, source_dir: str, landing_folder: str, table_name: str | None = None
+) -> tuple[DataFrame, str]:
     """The trip source stream if it can be defined, else the CSV landing folder.
 
-    Only a failure to define the stream (missing or unreadable table) switches
-    sources; failures after the stream starts do not.  Returns the stream and
+    The source is the catalog table `table_name` when given, else the trip
+    table under `source_dir`.  Only a failure to define the stream (missing
+    or unreadable table) switches sources; failures after the stream starts do not.  Returns the stream and
     the storage version to use: each source has its own folders and
     checkpoints, so switching means a full refresh.
     """
     try:
-        source = trip_source(spark, source_dir)
+        source = catalog_trip_source(spark, table_name) if table_name else trip_source(spark, source_dir)
         log.info("bronze trips: reading the trip source table")
         return source, "v0"
     except AnalysisException as err:

@@ -44,3 +44,12 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
     if folder:
         return reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+
+
+def stream_catalog_table(spark: SparkSession, table_name: str) -> DataFrame:
+    """A catalog table as a stream (`readStream.table`): existing rows, then appends.
+
+    Defining the stream raises AnalysisException at once when the table is
+    missing or unreadable, which is what the CSV fallback catches.
+    """
+    return spark.readStream.table(table_name)
