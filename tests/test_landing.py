@@ -111,7 +111,7 @@ def reference_parse(rows):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_parser_matches_reference(spark, request, folder):
+def test_parser_matches_python_parser(spark, request, folder):
     source_dir = request.getfixturevalue(folder)
     rows = pq.read_table(f"{source_dir}/trip_csv_lines.parquet").to_pylist()
     want_ok, want_bad, want_skip = reference_parse(rows)
