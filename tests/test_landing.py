@@ -82,7 +82,7 @@ def parse_value(raw, kind):
     return raw, False
 
 
-def reference_parse(rows):
+def python_parse(rows):
     """(accepted rows by (file, line_no), rejected keys, skipped count)."""
     headers = {r["file_name"]: r["line"].rstrip("\r") if r["line"].endswith("\r") else r["line"] for r in rows if r["line_no"] == 1}
     accepted, rejected, skipped = {}, set(), 0
@@ -114,7 +114,7 @@ def reference_parse(rows):
 def test_parser_matches_python_parser(spark, request, folder):
     source_dir = request.getfixturevalue(folder)
     rows = pq.read_table(f"{source_dir}/trip_csv_lines.parquet").to_pylist()
-    want_ok, want_bad, want_skip = reference_parse(rows)
+    want_ok, want_bad, want_skip = python_parse(rows)
     parsed = landing_jobs.parsed_landing(spark, source_dir).cache()
     got_ok = {(r.file_name, r.line_no): r for r in landing.accepted_rows(parsed).collect()}
     got_bad = {(r.file_name, r.line_no) for r in landing.quarantined_rows(parsed).collect()}
