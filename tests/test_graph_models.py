@@ -97,3 +97,24 @@ def test_forecast_covers_next_day(spark):
     assert len(got) == 1
     assert got[0].forecast_hour == pd.Timestamp("2026-02-05 08:00:00").to_pydatetime()
     assert abs(got[0].expected_trips - 2.0) < 1e-9
+
+
+def test_forecast_beats_naive_on_held_out_day(spark, sf001):
+    from pyspark.sql import functions as F
+
+    silver = jobs.silver_from_source(spark, sf001).filter(F.col("tpep_pickup_datetime").isNotNull())
+    last = silver.agg(F.max(F.to_date("tpep_pickup_datetime"))).first()[0]
+    history = silver.filter(F.to_date("tpep_pickup_datetime") < F.lit(last))
+    forecast = models.demand_forecast(history).toPandas()
+    actual = (
+        models.hourly_counts(silver).filter(F.col("day") == F.lit(last)).toPandas().assign(
+            forecast_hour=lambda d: pd.to_datetime(d["day"]) + pd.to_timedelta(d["hour"], unit="h")
+        )
+    )
+    merged = forecast.merge(actual[["pickup_zip", "forecast_hour", "trips"]], on=["pickup_zip", "forecast_hour"], how="outer").fillna(0)
+    # The forecast is an expected count, so it is judged by squared error
+    # against an all-zero forecast and against one constant mean.
+    model_error = ((merged["expected_trips"] - merged["trips"]) ** 2).mean()
+    zero_error = (merged["trips"] ** 2).mean()
+    constant_error = ((merged["trips"].mean() - merged["trips"]) ** 2).mean()
+    assert len(forecast) > 0 and model_error < zero_error and model_error < constant_error

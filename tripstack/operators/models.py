@@ -103,7 +103,8 @@ def demand_forecast(silver: DataFrame, weeks: int = 4) -> DataFrame:
 
     The forecast averages two seasonal views of the history: the same
     weekday and hour over the last `weeks` weeks, and the same hour over the
-    last seven days; hours without trips count as zero.
+    last seven days; hours without trips count as zero.  The value is an
+    expected count (a mean), so squared error is the loss it targets.
     """
     counts = small_table(hourly_counts(silver))
     last = counts.agg(F.max("day")).scalar()
