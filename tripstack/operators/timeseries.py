@@ -70,18 +70,31 @@ def rolling_revenue(silver: DataFrame, days: int = 7) -> DataFrame:
 
 
 def revenue_day_over_day(silver: DataFrame) -> DataFrame:
-    """Per zip and day: revenue and its change from the same zip's previous day."""
+    """Per zip and day: revenue and its change from the same zip's previous day.
+
+    One pass: each (zip, day) revenue is emitted for its own day and, as the
+    previous day's revenue, for the next day; one grouping pairs them, so the
+    trips are scanned and aggregated once.
+    """
     cur = (
         silver.withColumn("trip_date", trip_date("tpep_pickup_datetime"))
         .filter(F.col("trip_date").isNotNull() & F.col("pickup_zip").isNotNull())
         .groupBy("pickup_zip", "trip_date")
         .agg(F.round(F.sum(exact("fare_amount")), 2).alias("rev"))
     )
-    prev = cur.select("pickup_zip", F.date_add("trip_date", 1).alias("trip_date"), F.col("rev").alias("prev_rev"))
-    joined = cur.join(prev, ["pickup_zip", "trip_date"], "left")
-    return joined.select(
+    both = cur.select(
         "pickup_zip",
-        "trip_date",
+        F.inline(
+            F.array(
+                F.struct(F.col("trip_date").alias("day"), F.col("rev").alias("rev"), F.lit(None).cast(cur.schema["rev"].dataType).alias("prev_rev")),
+                F.struct(F.date_add("trip_date", 1).alias("day"), F.lit(None).cast(cur.schema["rev"].dataType).alias("rev"), F.col("rev").alias("prev_rev")),
+            )
+        ),
+    )
+    paired = both.groupBy("pickup_zip", "day").agg(F.max("rev").alias("rev"), F.max("prev_rev").alias("prev_rev")).filter(F.col("rev").isNotNull())
+    return paired.select(
+        "pickup_zip",
+        F.col("day").alias("trip_date"),
         F.col("rev").cast("double").alias("revenue"),
         F.col("prev_rev").cast("double").alias("prev_revenue"),
         round_half_up(F.col("rev") - F.col("prev_rev")).alias("change"),
