@@ -68,3 +68,15 @@ def test_vendor_cleaning(spark):
     df = spark.createDataFrame(rows, "vendor_id bigint, vendor_name string, vendor_code string, default_payment_type string")
     got = {r.vendor_id: (r.vendor_name_clean, r.vendor_code_upper) for r in layers.silver_vendors(layers.bronze_vendors(df)).collect()}
     assert got == {1: ("Acme Cabs", "ABSS"), 2: ("\tTab Co\u00a0", "INC"), 3: ("", None)}
+
+
+def test_double_arithmetic_option(edge):
+    from tripstack.operators import summaries
+
+    silver = layers.silver_trips(edge)
+    exact = {r.trip_date: r.total_trips for r in summaries.daily_trip_summary(silver).collect()}
+    fast = {r.trip_date: r.total_trips for r in summaries.daily_trip_summary(silver, exact_values=False).collect()}
+    assert exact == fast
+    # 1.005 as a double lies just below the tie, so plain double arithmetic rounds it down.
+    means = {r.pickup_zip: r.avg_distance_miles for r in summaries.revenue_by_day_zip(silver, exact_values=False).collect() if r.trip_date}
+    assert means[10002] in (1.0, 1.01)

@@ -18,29 +18,45 @@ def with_trip_date(df: DataFrame, source: str = "tpep_pickup_datetime") -> DataF
     return df.withColumn("trip_date", trip_date(source))
 
 
-def revenue_by_day_zip(silver: DataFrame) -> DataFrame:
-    """Per pickup day and zip: trips, mean distance, fare revenue; newest day first."""
+def _mean(c: str, exact_values: bool):
+    return exact_mean(c) if exact_values else F.avg(c)
+
+
+def _sum(c: str, exact_values: bool):
+    return exact_sum(c) if exact_values else F.sum(c)
+
+
+def revenue_by_day_zip(silver: DataFrame, exact_values: bool = True) -> DataFrame:
+    """Per pickup day and zip: trips, mean distance, fare revenue; newest day first.
+
+    With `exact_values=False` the mean and sum are plain double arithmetic:
+    faster, but a rounded mean that falls on a tie may then differ by 0.01
+    between runs or partitionings.
+    """
     return (
         with_trip_date(silver)
         .groupBy("trip_date", "pickup_zip")
         .agg(
             F.count(F.lit(1)).alias("total_trips"),
-            round_half_up(exact_mean("trip_distance")).alias("avg_distance_miles"),
-            round_half_up(exact_sum("fare_amount")).alias("total_fare_revenue"),
+            round_half_up(_mean("trip_distance", exact_values)).alias("avg_distance_miles"),
+            round_half_up(_sum("fare_amount", exact_values)).alias("total_fare_revenue"),
         )
         .orderBy(F.col("trip_date").desc_nulls_last(), F.col("total_fare_revenue").desc_nulls_last())
     )
 
 
-def daily_trip_summary(silver: DataFrame) -> DataFrame:
-    """Per pickup day: trips, mean of the per-trip rounded duration, fare revenue."""
+def daily_trip_summary(silver: DataFrame, exact_values: bool = True) -> DataFrame:
+    """Per pickup day: trips, mean of the per-trip rounded duration, fare revenue.
+
+    `exact_values` as for `revenue_by_day_zip`.
+    """
     return (
         with_trip_date(silver)
         .groupBy("trip_date")
         .agg(
             F.count(F.lit(1)).alias("total_trips"),
-            round_half_up(exact_mean("trip_duration_minutes")).alias("avg_duration_minutes"),
-            round_half_up(exact_sum("fare_amount")).alias("total_fare_revenue"),
+            round_half_up(_mean("trip_duration_minutes", exact_values)).alias("avg_duration_minutes"),
+            round_half_up(_sum("fare_amount", exact_values)).alias("total_fare_revenue"),
         )
         .orderBy(F.col("trip_date").desc_nulls_last())
     )
