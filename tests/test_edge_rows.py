@@ -77,6 +77,6 @@ def test_double_arithmetic_option(edge):
     exact = {r.trip_date: r.total_trips for r in summaries.daily_trip_summary(silver).collect()}
     fast = {r.trip_date: r.total_trips for r in summaries.daily_trip_summary(silver, exact_values=False).collect()}
     assert exact == fast
-    # 1.005 as a double lies just below the tie, so plain double arithmetic rounds it down.
+    # The mean 1.005 sits on a rounding tie; in double arithmetic it may land on either side.
     means = {r.pickup_zip: r.avg_distance_miles for r in summaries.revenue_by_day_zip(silver, exact_values=False).collect() if r.trip_date}
     assert means[10002] in (1.0, 1.01)
