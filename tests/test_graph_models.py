@@ -76,14 +76,15 @@ def test_fare_model_is_least_squares(spark, odd):
     assert abs(terms["r2"] - r2) < 1e-6
 
 
-def test_tip_model_scores_every_card_trip(spark, sf001):
+def test_tip_model_scores_every_silver_trip(spark, sf001):
     scored = model_jobs.tip_propensity_model(spark, sf001).toPandas()
     silver = jobs.silver_from_source(spark, sf001).toPandas()
-    card = silver[(silver.payment_type == 1) & silver.tip_amount.notna()]
-    assert len(scored) == len(card)
+    labelled = silver[(silver.payment_type == 1) & silver.tip_amount.notna()]
+    assert len(scored) == len(silver)
+    assert scored.tipped.notna().sum() == len(labelled)
     assert scored.tip_probability.between(0, 1).all()
-    held = scored[scored.held_out]
-    assert 0.1 * len(scored) < len(held) < 0.3 * len(scored)
+    held = scored[scored.held_out & scored.tipped.notna()]
+    assert 0.1 * len(labelled) < len(held) < 0.3 * len(labelled)
 
 
 def test_forecast_covers_next_day(spark):

@@ -50,10 +50,11 @@ def score_fares(model: LinearRegressionModel, silver: DataFrame) -> DataFrame:
 
 
 def tip_rows(silver: DataFrame, zones: DataFrame) -> DataFrame:
-    """Card-paid trips with a known tip, with their pickup borough and hour."""
+    """Silver trips with their pickup borough and hour, labelled where the label
+    is known: `tipped` is set for card-paid trips with a tip amount, else null."""
     lookup = zones.select(F.col("zip").alias("pickup_zip"), "borough")
-    card = silver.filter((F.col("payment_type") == 1) & F.col("tip_amount").isNotNull())
-    return card.join(lookup, "pickup_zip", "left").select(
+    labelled = (F.col("payment_type") == 1) & F.col("tip_amount").isNotNull()
+    return silver.join(lookup, "pickup_zip", "left").select(
         "trip_id",
         "landed_at",
         "pickup_zip",
@@ -61,7 +62,7 @@ def tip_rows(silver: DataFrame, zones: DataFrame) -> DataFrame:
         F.coalesce(F.hour("tpep_pickup_datetime"), F.lit(-1)).cast("double").alias("hour"),
         "trip_distance",
         "fare_amount",
-        (F.col("tip_amount") > 0).cast("double").alias("tipped"),
+        F.when(labelled, (F.col("tip_amount") > 0).cast("double")).alias("tipped"),
     )
 
 
@@ -78,6 +79,7 @@ def tip_model() -> Pipeline:
 
 def score_tips(model, rows: DataFrame) -> DataFrame:
     scored = model.transform(rows.withColumn("hour", F.when(F.col("hour") < 0, F.lit(24.0)).otherwise(F.col("hour"))))
+    extra = [c for c in ("held_out",) if c in rows.columns]
     return scored.select(
         "trip_id",
         "landed_at",
@@ -85,6 +87,7 @@ def score_tips(model, rows: DataFrame) -> DataFrame:
         F.col("tipped").cast("boolean").alias("tipped"),
         vector_to_array("probability")[1].alias("tip_probability"),
         F.col("prediction").cast("boolean").alias("predicted_tip"),
+        *extra,
     )
 
 

@@ -22,16 +22,18 @@ def fare_regression_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tip_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train the tip classifier on card-paid silver trips and score them all.
+    """Train the tip classifier on card-paid silver trips and score every silver trip.
 
-    Training uses a reproducible 80% of trips (by trip id hash); the other
-    20% are held out, and every scored row says which side it was on.
+    Training uses a reproducible 80% of the labelled trips (by trip id hash);
+    the other 20% are held out.  Each scored row says whether it was labelled
+    (`tipped` not null) and whether it was held out.
     """
     zones = tables.read_table(spark, source_dir, tables.ZIP_ZONES)
     rows = models.tip_rows(silver_from_source(spark, source_dir), zones)
     rows = rows.withColumn("held_out", F.pmod(F.xxhash64("trip_id"), F.lit(5)) == 0)
-    fitted = models.tip_model().fit(rows.filter(~F.col("held_out")).withColumn("hour", F.when(F.col("hour") < 0, F.lit(24.0)).otherwise(F.col("hour"))))
-    return models.score_tips(fitted, rows).join(rows.select("trip_id", "landed_at", "held_out"), ["trip_id", "landed_at"])
+    training = rows.filter(F.col("tipped").isNotNull() & ~F.col("held_out"))
+    fitted = models.tip_model().fit(training.withColumn("hour", F.when(F.col("hour") < 0, F.lit(24.0)).otherwise(F.col("hour"))))
+    return models.score_tips(fitted, rows)
 
 
 def zip_hour_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
