@@ -158,3 +158,15 @@ def test_run_expectation_report_equals_source_counts(spark, odd):
     got = {(r.table_name, r.rule): (r.action, r.passed, r.failed) for r in refresh.run_expectation_report(spark, e).collect()}
     want = {(r.table_name, r.rule): (r.action, r.passed, r.failed) for r in jobs.expectation_report(spark, odd).collect()}
     assert got == want
+
+
+def test_compaction_keeps_partitions(spark, env, sf0001):
+    silver = jobs.silver_from_source(spark, sf0001).withColumn("trip_date", F.to_date("tpep_pickup_datetime"))
+    replace_table(spark, env, "silver_nyctaxi_trips", silver.repartition(12), "silver", "trips", partition_by=["trip_date"])
+    before, _ = compaction.data_file_stats(spark, compaction.table_location(spark, env, "silver_nyctaxi_trips"))
+    compaction.compact_table(spark, env, "silver_nyctaxi_trips")
+    after, _ = compaction.data_file_stats(spark, compaction.table_location(spark, env, "silver_nyctaxi_trips"))
+    assert after < before
+    stored = spark.table(f"{env.schema}.silver_nyctaxi_trips")
+    assert _multiset_equal(stored.select(*silver.columns), silver)
+    assert [c.name for c in spark.catalog.listColumns(f"{env.schema}.silver_nyctaxi_trips") if c.isPartition] == ["trip_date"]

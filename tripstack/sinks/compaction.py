@@ -38,8 +38,10 @@ def compact_table(
     """Rewrite table `name` into about ceil(size / target) files and swap it in.
 
     Rows are spread evenly over the output files (round-robin repartition),
-    so no file grows much beyond the target.  The rows, the comment and the
-    properties stay; the old folder is left for readers still using it.
+    so no file grows much beyond the target; a partitioned table keeps its
+    partitions, each rewritten into files of about the target size.  The
+    rows, the comment and the properties stay; the old folder is left for
+    readers still using it.
     """
     old = table_location(spark, env, name)
     files, size = data_file_stats(spark, old)
@@ -49,8 +51,23 @@ def compact_table(
     if n_out >= files:
         return old
     props = table_properties(spark, env, name)
-    rows = spark.table(f"{env.schema}.{name}")
+    full_name = f"{env.schema}.{name}"
+    parts = [c.name for c in spark.catalog.listColumns(full_name) if c.isPartition]
+    rows = spark.table(full_name)
     location = env.data_dir(name, f"c_{uuid.uuid4().hex[:12]}")
-    rows.repartition(n_out).write.format("parquet").mode("errorifexists").save(location)
-    register_table(spark, env, name, location, props.get("quality", ""), props.get("domain", ""))
+    if parts:
+        # One task per partition value; files within it are cut at about the target size.
+        count = rows.count()
+        per_file = max(1, int(target_bytes * count / max(size, 1))) if count else 1
+        (
+            rows.repartition(*parts)
+            .write.format("parquet")
+            .mode("errorifexists")
+            .option("maxRecordsPerFile", per_file)
+            .partitionBy(*parts)
+            .save(location)
+        )
+    else:
+        rows.repartition(n_out).write.format("parquet").mode("errorifexists").save(location)
+    register_table(spark, env, name, location, props.get("quality", ""), props.get("domain", ""), partition_by=parts)
     return location
