@@ -36,16 +36,26 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
     when it is a folder, every Parquet file added to it is a new delivery.
     """
     path = table_path(source_dir, name)
-    folder = "://" in path or os.path.isdir(path)
+    folder = not _is_single_file(spark, path)
     schema = spark.read.option("recursiveFileLookup", folder).parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if folder:
         return reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+    parent, _, base = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", base).parquet(parent or ".")
 
 
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when `path` names one Parquet file rather than a folder of them.
+
+    Uses Spark's own file listing, so it works on any file system Spark reads.
+    """
+    files = spark.read.option("recursiveFileLookup", True).parquet(path).inputFiles()
+    base = path.rstrip("/").rpartition("/")[2]
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + base)
+
 def stream_catalog_table(spark: SparkSession, table_name: str) -> DataFrame:
     """A catalog table as a stream (`readStream.table`): existing rows, then appends.
 
