@@ -9,6 +9,8 @@ is plain column expressions (regular expressions, array functions and
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tripstack.schema import CSV_COLUMN_TYPES, CSV_HEADER_COLUMNS, CSV_TO_SOURCE
 # quantifiers never backtrack, so splitting is linear in the line length.
 FIELD_PATTERN = '\\G("(?:[^"]|"")*+"|[^,"]*+),'
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A URI scheme and authority ("file:", "hdfs://host:port"), stripped before comparing paths.
+URI_PREFIX = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
 
@@ -46,8 +50,8 @@ def lines_from_folder(spark: SparkSession, folder: str, stream: bool = False, he
         .load(folder)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
-    prefix = folder.rstrip("/") + "/"
-    rel = F.regexp_replace(F.regexp_replace("path", "^file:", ""), "^" + _regex_quote(prefix), "")
+    prefix = re.sub(URI_PREFIX, "", folder).rstrip("/") + "/"
+    rel = F.regexp_replace(F.regexp_replace("path", URI_PREFIX, ""), "^" + _regex_quote(prefix), "")
     lines = F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)
     extra = [strip_cr(F.get(lines, 0)).alias("header")] if header else []
     return files.select(rel.alias("file_name"), *extra, F.posexplode(lines).alias("pos", "line")).select(
