@@ -17,7 +17,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 #: Bytes of text handled at once; a longer text is handled alone.
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
 #: Bits of a packed (hash, position) value that hold the position.
 POSITION_BITS = np.uint64(31)
 _BASE = 0x9E3779B97F4A7C15

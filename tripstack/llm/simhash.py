@@ -123,10 +123,10 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
 
 def _key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bits = np.asarray(batch.column("bits"))
-        keys, rows = fingerprint_keys(bits.view(np.uint64))
-        for at in range(0, len(keys), 1 << 17):
-            yield pa.RecordBatch.from_pydict({"key": keys[at : at + (1 << 17)], "bits": bits[rows[at : at + (1 << 17)]]})
+        for at in range(0, len(batch), 1024):
+            bits = np.asarray(batch.column("bits"))[at : at + 1024]
+            keys, rows = fingerprint_keys(bits.view(np.uint64))
+            yield pa.RecordBatch.from_pydict({"key": keys, "bits": bits[rows]})
 
 
 #: A run of equal keys up to this long is compared pair by pair, all runs at once.
