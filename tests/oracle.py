@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("trip_records", "trip_change_log", "trip_csv_lines", "vendor_master", "zip_zones")
+TABLES = ("trip_records", "trip_change_log", "trip_csv_lines", "vendor_master", "vendor_history", "zip_zones")
 
 
 def duck(source_dir: str, sql: str) -> list[tuple]:

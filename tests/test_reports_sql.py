@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same_rows, duck, rows_of
-from tripstack.plans import jobs, reports
+from tripstack.plans import jobs, monitoring, reports
 
 CASES = {
     "gold_revenue_by_day_zip": (jobs.gold_revenue_by_day_zip, jobs.GOLD_REVENUE_BY_DAY_ZIP_SQL),
@@ -41,6 +41,12 @@ CASES = {
     "trip_version_history": (reports.trip_version_history, reports.TRIP_VERSION_HISTORY_SQL),
     "change_commit_summary": (reports.change_commit_summary, reports.CHANGE_COMMIT_SUMMARY_SQL),
     "append_only_commits": (reports.append_only_commits, reports.APPEND_ONLY_COMMITS_SQL),
+    "vendor_payment_default_drift": (monitoring.vendor_payment_default_drift, monitoring.VENDOR_PAYMENT_DEFAULT_DRIFT_SQL),
+    "silver_trip_quarantine_by_day": (monitoring.silver_trip_quarantine_by_day, monitoring.SILVER_TRIP_QUARANTINE_BY_DAY_SQL),
+    "trip_vendor_as_of_pickup": (monitoring.trip_vendor_as_of_pickup, monitoring.TRIP_VENDOR_AS_OF_PICKUP_SQL),
+    "revenue_completeness_by_day": (monitoring.revenue_completeness_by_day, monitoring.REVENUE_COMPLETENESS_BY_DAY_SQL),
+    "skipped_commit_impact_by_day": (monitoring.skipped_commit_impact_by_day, monitoring.SKIPPED_COMMIT_IMPACT_BY_DAY_SQL),
+    "peak_trips_under_way": (monitoring.peak_trips_under_way, monitoring.PEAK_TRIPS_UNDER_WAY_SQL),
     "silver_trip_rows": (jobs.silver_from_source, jobs.SILVER_TRIPS_SQL),
     "trip_time_columns": (jobs.trip_time_columns, jobs.TRIP_TIME_COLUMNS_SQL),
     "trip_rule_flags": (jobs.trip_rule_flags, jobs.TRIP_RULE_FLAGS_SQL),

@@ -12,7 +12,7 @@ from tripstack.plans import jobs, refresh, reports
 from tripstack.plans.environment import Environment
 from tripstack.schema import TRIP_COLUMNS
 from tripstack.sinks import compaction
-from tripstack.sinks.tables import replace_table, table_properties
+from tripstack.sinks.tables import replace_table, table_location, table_properties
 from tripstack.sources import tables
 from tripstack.streaming import hops
 from tripstack.streaming import jobs as sjobs
@@ -62,7 +62,7 @@ def test_bronze_and_silver_incremental_equal_batch(spark, odd, env, scratch_dir)
 def test_rule_metrics_total_over_batches(spark, odd, env, scratch_dir):
     cut = F.col("landed_at") <= F.lit("2026-02-01").cast("timestamp_ntz")
     for _ in _deliver(spark, odd, scratch_dir, [cut, ~cut]):
-        refresh.run_trip_hops(spark, env, tables.stream_table(spark, scratch_dir, tables.TRIP_RECORDS), quarantine=False)
+        refresh.run_trip_hops(spark, env, tables.stream_table(spark, scratch_dir, tables.TRIP_RECORDS))
     from tripstack.operators.quality import TRIP_RULES
     from tripstack.streaming.metrics import rule_totals
 
@@ -118,9 +118,9 @@ def test_replace_table_is_atomic(spark, env, sf0001):
 def test_compaction_keeps_rows_and_properties(spark, env, sf0001):
     rows = spark.read.parquet(os.path.join(sf0001, "trip_records.parquet"))
     replace_table(spark, env, "bronze_nyctaxi_trips", rows.repartition(16), "bronze", "trips")
-    before, _ = compaction.data_file_stats(spark, compaction.table_location(spark, env, "bronze_nyctaxi_trips"))
+    before, *_ = compaction.data_file_stats(spark, table_location(spark, env, "bronze_nyctaxi_trips"))
     compaction.compact_table(spark, env, "bronze_nyctaxi_trips", target_bytes=64 * 1024)
-    after, size = compaction.data_file_stats(spark, compaction.table_location(spark, env, "bronze_nyctaxi_trips"))
+    after, *_ = compaction.data_file_stats(spark, table_location(spark, env, "bronze_nyctaxi_trips"))
     assert after < before
     assert _multiset_equal(spark.table(f"{env.schema}.bronze_nyctaxi_trips"), rows)
     props = table_properties(spark, env, "bronze_nyctaxi_trips")
@@ -163,10 +163,81 @@ def test_run_expectation_report_equals_source_counts(spark, odd):
 def test_compaction_keeps_partitions(spark, env, sf0001):
     silver = jobs.silver_from_source(spark, sf0001).withColumn("trip_date", F.to_date("tpep_pickup_datetime"))
     replace_table(spark, env, "silver_nyctaxi_trips", silver.repartition(12), "silver", "trips", partition_by=["trip_date"])
-    before, _ = compaction.data_file_stats(spark, compaction.table_location(spark, env, "silver_nyctaxi_trips"))
+    before, *_ = compaction.data_file_stats(spark, table_location(spark, env, "silver_nyctaxi_trips"))
     compaction.compact_table(spark, env, "silver_nyctaxi_trips")
-    after, _ = compaction.data_file_stats(spark, compaction.table_location(spark, env, "silver_nyctaxi_trips"))
+    after, *_ = compaction.data_file_stats(spark, table_location(spark, env, "silver_nyctaxi_trips"))
     assert after < before
     stored = spark.table(f"{env.schema}.silver_nyctaxi_trips")
     assert _multiset_equal(stored.select(*silver.columns), silver)
-    assert [c.name for c in spark.catalog.listColumns(f"{env.schema}.silver_nyctaxi_trips") if c.isPartition] == ["trip_date"]
+    assert "/trip_date=" in stored.inputFiles()[0]
+
+
+def test_compaction_merges_files_just_below_the_target(spark, env, sf0001):
+    rows = spark.read.parquet(os.path.join(sf0001, "vendor_master.parquet"))
+    replace_table(spark, env, "bronze_vendor_lookup", rows.repartition(3), "bronze", "vendors")
+    files, size, _ = compaction.data_file_stats(spark, table_location(spark, env, "bronze_vendor_lookup"))
+    compaction.compact_table(spark, env, "bronze_vendor_lookup", target_bytes=int(size / 3 / 0.9))
+    assert files == 3 and compaction.data_file_stats(spark, table_location(spark, env, "bronze_vendor_lookup"))[0] == 2
+
+
+def test_a_replaced_table_shows_new_columns(spark, env):
+    replace_table(spark, env, "bronze_vendor_lookup", spark.range(2), "bronze", "vendors")
+    replace_table(spark, env, "bronze_vendor_lookup", spark.range(3).withColumn("extra", F.lit(1)), "bronze", "vendors")
+    assert spark.table(f"{env.schema}.bronze_vendor_lookup").columns == ["id", "extra"]
+
+
+def _assert_layers_equal_batch(spark, env, source_dir):
+    """All stored tables hold what one batch computation over the source gives."""
+    silver = jobs.silver_from_source(spark, source_dir)
+    expected = {
+        hops.BRONZE: jobs.source_trips(spark, source_dir).select(*TRIP_COLUMNS),
+        hops.SILVER: silver.select(*TRIP_COLUMNS, "trip_duration_minutes"),
+        refresh.GOLD_REVENUE: jobs.gold_revenue_by_day_zip(spark, source_dir),
+        refresh.GOLD_DAILY: jobs.gold_daily_trip_summary(spark, source_dir),
+        refresh.SILVER_VENDORS: jobs.silver_vendor_rows(spark, source_dir),
+    }
+    for name, want in expected.items():
+        assert _multiset_equal(spark.table(f"{env.schema}.{name}").select(*want.columns), want), name
+    counts = {(r.table_name, r.rule): (r.passed, r.failed) for r in refresh.run_expectation_report(spark, env).collect()}
+    assert counts == {(r.table_name, r.rule): (r.passed, r.failed) for r in jobs.expectation_report(spark, source_dir).collect()}
+
+
+def test_refresh_modes_follow_each_other(spark, sf0001, scratch_dir):
+    env = Environment.scratch(spark)
+    big, small = os.path.join(scratch_dir, "big"), os.path.join(scratch_dir, "small")
+    rows = spark.read.parquet(os.path.join(sf0001, "trip_records.parquet"))
+    vendors = spark.read.parquet(os.path.join(sf0001, "vendor_master.parquet"))
+    for folder in (big, small):
+        vendors.write.parquet(os.path.join(folder, "vendor_master.parquet"))
+    part = F.pmod(F.xxhash64("trip_id", "landed_at"), F.lit(8))
+
+    def deliver(folder, number):
+        rows.where(part == number).coalesce(1).write.parquet(os.path.join(folder, "trip_records.parquet", f"part={number}"))
+
+    steps = [
+        (big, refresh.triggered_refresh), (big, refresh.continuous_refresh), (big, refresh.triggered_refresh),
+        (small, refresh.full_refresh), (small, refresh.triggered_refresh), (small, None), (small, refresh.triggered_refresh), (small, refresh.continuous_refresh),
+    ]
+    for number, (folder, step) in enumerate(steps):
+        if step is None:
+            for name in (hops.BRONZE, hops.SILVER, refresh.GOLD_REVENUE):
+                compaction.compact_table(spark, env, name)
+        else:
+            deliver(folder, number)
+            step(spark, env, folder)
+        _assert_layers_equal_batch(spark, env, folder)
+
+
+def test_refresh_falls_back_to_the_landing_folder(spark, sf0001, scratch_dir):
+    env = Environment.scratch(spark)
+    source, folder = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "landing")
+    spark.read.parquet(os.path.join(sf0001, "vendor_master.parquet")).write.parquet(os.path.join(source, "vendor_master.parquet"))
+    with open(os.path.join(source, "trip_records.parquet"), "w") as broken:  # deliberately not a Parquet file
+        broken.write("not parquet")
+    os.makedirs(folder)
+    lines = spark.read.parquet(os.path.join(sf0001, "trip_csv_lines.parquet")).where("line_no <= 40").orderBy("file_name", "line_no").collect()
+    for name in {r.file_name for r in lines}:
+        with open(os.path.join(folder, os.path.basename(name)), "w", newline="") as out:
+            out.writelines(r.line + "\n" for r in lines if r.file_name == name)
+    counts = {r.table_name: r.row_count for r in refresh.triggered_refresh(spark, env, source, landing_folder=folder).collect()}
+    assert counts[hops.BRONZE] > 0 and counts[refresh.GOLD_REVENUE] > 0

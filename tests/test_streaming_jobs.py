@@ -104,6 +104,6 @@ def test_catalog_table_source_and_fallback(spark, sf0001, scratch_dir):
     spark.sql(f"CREATE TABLE trip_source_{os.path.basename(scratch_dir).replace('-', '_')} USING parquet LOCATION '{path}'")
     name = f"trip_source_{os.path.basename(scratch_dir).replace('-', '_')}"
     stream, version = refresh.source_or_landing(spark, sf0001, scratch_dir, table_name=name)
-    assert version == "v0" and stream.isStreaming
+    assert version == "table" and stream.isStreaming
     stream, version = refresh.source_or_landing(spark, sf0001, scratch_dir, table_name="no_such_trip_table")
-    assert version == "csv" and stream.isStreaming
+    assert version == "landing" and stream.isStreaming

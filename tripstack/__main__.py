@@ -33,6 +33,8 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--mode", choices=("triggered", "continuous", "full"), default="triggered")
     r.add_argument("--interval", default="1 minute", help="trigger interval in continuous mode")
     r.add_argument("--run-seconds", type=float, default=None, help="stop continuous mode after this long (default: run until stopped)")
+    r.add_argument("--table", default=None, help="catalog table to read trips from, instead of trip_records under --source")
+    r.add_argument("--landing", default=None, help="CSV landing folder to read when the trip source is missing or unreadable")
     q = sub.add_parser("report", help="write one report as Parquet")
     q.add_argument("name")
     q.add_argument("--source", required=True)
@@ -44,13 +46,13 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         env = Environment.create(spark, args.env)
         if args.mode == "triggered":
-            counts = refresh.triggered_refresh(spark, env, args.source)
+            counts = refresh.triggered_refresh(spark, env, args.source, args.landing, args.table)
         elif args.mode == "full":
-            counts = refresh.full_refresh(spark, env, args.source)
+            counts = refresh.full_refresh(spark, env, args.source, args.landing, args.table)
         else:
             # Without --run-seconds the job keeps running until it is stopped.
             run_for = args.run_seconds if args.run_seconds is not None else float("inf")
-            counts = refresh.continuous_refresh(spark, env, args.source, args.interval, run_for)
+            counts = refresh.continuous_refresh(spark, env, args.source, args.interval, run_for, args.landing, args.table)
         counts.show(truncate=False)
     else:
         find_report(args.name)(spark, args.source).write.mode("errorifexists").parquet(args.out)

@@ -4,7 +4,7 @@ Every helper returns a pyspark Column built from built-in functions, so it stays
 inside whole-stage code generation.
 """
 
-from tripstack.functions.numeric import exact, exact_mean, exact_sum, round_half_up, to_double
+from tripstack.functions.numeric import exact, exact_mean, exact_sum, round_half_up, rounded_mean, rounded_sum, to_double
 from tripstack.functions.text import trim_spaces, upper_unicode
 from tripstack.functions.time import duration_minutes, epoch_seconds, hours_between, trip_date
 
@@ -16,6 +16,8 @@ __all__ = [
     "exact_sum",
     "hours_between",
     "round_half_up",
+    "rounded_mean",
+    "rounded_sum",
     "to_double",
     "trim_spaces",
     "trip_date",

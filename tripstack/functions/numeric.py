@@ -46,3 +46,18 @@ def exact_sum(c: str | Column) -> Column:
 def exact_mean(c: str | Column) -> Column:
     """Aggregate: mean of the non-null values from an exact decimal sum."""
     return F.avg(exact(c))
+
+
+def _or_nan(c: str | Column, result: Column) -> Column:
+    """NaN if the group holds one: a decimal has no NaN, so it would vanish from a sum."""
+    return F.when(F.bool_or(F.isnan(_col(c))), F.lit(float("nan"))).otherwise(result)
+
+
+def rounded_sum(c: str | Column) -> Column:
+    """Aggregate: exact sum rounded half away from zero; NaN if any value is."""
+    return _or_nan(c, round_half_up(exact_sum(c)))
+
+
+def rounded_mean(c: str | Column) -> Column:
+    """Aggregate: exact mean rounded half away from zero; NaN if any value is."""
+    return _or_nan(c, round_half_up(exact_mean(c)))

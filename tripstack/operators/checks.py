@@ -26,7 +26,7 @@ def amount_consistency(source: DataFrame, tolerance: float = 0.005) -> DataFrame
     parts = [exact(c) for c in REQUIRED_COMPONENTS] + [F.coalesce(exact(c), F.lit(0).cast(EXACT_TYPE)) for c in OPTIONAL_COMPONENTS]
     total = parts[0]
     for p in parts[1:]:
-        total = total + p
+        total = (total + p).cast(EXACT_TYPE)  # an addition would drop a digit of scale
     checked = source.select(
         "trip_id",
         "landed_at",

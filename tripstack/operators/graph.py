@@ -9,6 +9,8 @@ or a rank mass) ever reach the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node linked to it,
     directly or through others, in either direction.
 
@@ -38,7 +40,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint
     links = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     links = links.checkpoint()
     labels = _nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
-    for i in range(max_iterations):
+    while True:
         offered = (
             links.join(labels, links["src"] == labels["node"])
             .groupBy(links["dst"].alias("node"))
@@ -47,7 +49,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint
         updated = labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved")
         )
-        updated = updated.checkpoint() if (i + 1) % checkpoint_every == 0 else updated.cache()
+        updated = updated.checkpoint()
         changed = updated.filter(F.col("moved")).count()
         labels = updated.select("node", "label")
         if changed == 0:
@@ -56,7 +58,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 500, check_every: int = 5
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, check_every: int = 5
 ) -> DataFrame:
     """(node, rank): the PageRank vector (sum 1) of a weighted directed graph.
 
@@ -73,12 +75,12 @@ def pagerank(
     share = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
     rank = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     previous = rank
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         inflow = (
             share.join(rank, share["src"] == rank["node"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("p") * F.col("rank")).alias("inflow"))
-        )
+        ).checkpoint()
         mass = inflow.agg(F.sum("inflow")).first()[0] or 0.0
         rank = nodes.join(inflow, "node", "left").select(
             "node", (F.lit(damping) * F.coalesce("inflow", F.lit(0.0)) + F.lit((1.0 - damping * mass) / n)).alias("rank")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstack.functions import exact_sum, round_half_up, trim_spaces, trip_date, upper_unicode
+from tripstack.functions import rounded_sum, trim_spaces, trip_date, upper_unicode
 
 
 def vendor_names(vendors: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def revenue_by_vendor(silver: DataFrame, vendors: DataFrame) -> DataFrame:
     per = (
         silver.withColumn("trip_date", trip_date("tpep_pickup_datetime"))
         .groupBy("trip_date", "vendor_id")
-        .agg(F.count(F.lit(1)).alias("total_trips"), round_half_up(exact_sum("fare_amount")).alias("total_fare_revenue"))
+        .agg(F.count(F.lit(1)).alias("total_trips"), rounded_sum("fare_amount").alias("total_fare_revenue"))
     )
     return label_vendors(per, vendors).select("trip_date", "vendor_id", "total_trips", "total_fare_revenue", "vendor_names")
 
@@ -49,7 +49,7 @@ def enrich_trips(trips: DataFrame, vendors: DataFrame) -> DataFrame:
 def unmatched_vendors(silver: DataFrame, vendors: DataFrame) -> DataFrame:
     """Per vendor id of silver trips that no cleaned vendor row carries: trips and revenue."""
     per = silver.groupBy("vendor_id").agg(
-        F.count(F.lit(1)).alias("trips"), round_half_up(exact_sum("fare_amount")).alias("total_fare_revenue")
+        F.count(F.lit(1)).alias("trips"), rounded_sum("fare_amount").alias("total_fare_revenue")
     )
     known = vendors.filter(F.col("vendor_id").isNotNull()).select("vendor_id").distinct()
     return per.join(known, "vendor_id", "left_anti")

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstack.functions import exact, exact_sum, round_half_up, trip_date
+from tripstack.functions import exact, round_half_up, rounded_mean, rounded_sum, trip_date
 from tripstack.operators.summaries import partial_sums, revenue_by_keys
 
 ROUTE = ("pickup_zip", "dropoff_zip")
@@ -31,7 +31,7 @@ def hourly_zip_demand(silver: DataFrame) -> DataFrame:
     """Trips and fare revenue per one-hour tumbling window of pickup time and zip."""
     return (
         silver.groupBy(F.window("tpep_pickup_datetime", "1 hour"), "pickup_zip")
-        .agg(F.count(F.lit(1)).alias("trips"), round_half_up(exact_sum("fare_amount")).alias("total_fare_revenue"))
+        .agg(F.count(F.lit(1)).alias("trips"), rounded_sum("fare_amount").alias("total_fare_revenue"))
         .select(F.col("window.start").alias("pickup_hour"), "pickup_zip", "trips", "total_fare_revenue")
     )
 
@@ -42,7 +42,7 @@ def weekday_hour_demand(silver: DataFrame) -> DataFrame:
     return (
         silver.filter(t.isNotNull())
         .groupBy((F.weekday(t) + 1).alias("day_of_week"), F.hour(t).alias("hour_of_day"))
-        .agg(F.count(F.lit(1)).alias("trips"), round_half_up(F.avg(exact("fare_amount"))).alias("avg_fare"))
+        .agg(F.count(F.lit(1)).alias("trips"), rounded_mean("fare_amount").alias("avg_fare"))
     )
 
 
@@ -132,7 +132,7 @@ def route_travel_times(silver: DataFrame) -> DataFrame:
         .groupBy(*ROUTE)
         .agg(
             F.count(d).alias("n"),
-            round_half_up(F.avg(exact(d))).alias("mean_minutes"),
+            rounded_mean(d).alias("mean_minutes"),
             F.percentile(d, 0.5).alias("median_minutes"),
         )
     )
@@ -195,6 +195,6 @@ def revenue_by_borough(silver: DataFrame, zones: DataFrame) -> DataFrame:
     joined = pieces.join(lookup, "pickup_zip", "left")
     return joined.groupBy("trip_date", "borough").agg(
         F.sum("trips").alias("total_trips"),
-        round_half_up(F.try_divide(F.sum("distance_sum"), F.sum("distance_n"))).alias("avg_distance_miles"),
-        round_half_up(F.sum("fare_sum")).alias("total_fare_revenue"),
+        F.when(F.bool_or("distance_nan"), float("nan")).otherwise(round_half_up(F.try_divide(F.sum("distance_sum"), F.sum("distance_n")))).alias("avg_distance_miles"),
+        F.when(F.bool_or("fare_nan"), float("nan")).otherwise(round_half_up(F.sum("fare_sum"))).alias("total_fare_revenue"),
     )

@@ -90,12 +90,3 @@ def expectation_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Passed and failed counts per rule over all rows, from one scan."""
     counts = df.agg(F.count(F.lit(1)).alias("rows"), *rule_count_columns(rules))
     return counts_to_rows(counts, rules)
-
-
-def observe_rules(df: DataFrame, rules: Sequence[Rule], name: str) -> DataFrame:
-    """Attach a named observation of rows seen and failures per rule.
-
-    Works on batch and streaming DataFrames; Spark publishes the values per
-    batch in the query progress under `name`.
-    """
-    return df.observe(name, F.count(F.lit(1)).alias("rows"), *rule_count_columns(rules))

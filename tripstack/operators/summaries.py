@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstack.functions import exact, exact_mean, exact_sum, round_half_up, trip_date
+from tripstack.functions import exact, round_half_up, rounded_mean, rounded_sum, trip_date
 
 
 def with_trip_date(df: DataFrame, source: str = "tpep_pickup_datetime") -> DataFrame:
@@ -19,11 +19,11 @@ def with_trip_date(df: DataFrame, source: str = "tpep_pickup_datetime") -> DataF
 
 
 def _mean(c: str, exact_values: bool):
-    return exact_mean(c) if exact_values else F.avg(c)
+    return rounded_mean(c) if exact_values else round_half_up(F.avg(c))
 
 
 def _sum(c: str, exact_values: bool):
-    return exact_sum(c) if exact_values else F.sum(c)
+    return rounded_sum(c) if exact_values else round_half_up(F.sum(c))
 
 
 def revenue_by_day_zip(silver: DataFrame, exact_values: bool = True) -> DataFrame:
@@ -38,8 +38,8 @@ def revenue_by_day_zip(silver: DataFrame, exact_values: bool = True) -> DataFram
         .groupBy("trip_date", "pickup_zip")
         .agg(
             F.count(F.lit(1)).alias("total_trips"),
-            round_half_up(_mean("trip_distance", exact_values)).alias("avg_distance_miles"),
-            round_half_up(_sum("fare_amount", exact_values)).alias("total_fare_revenue"),
+            _mean("trip_distance", exact_values).alias("avg_distance_miles"),
+            _sum("fare_amount", exact_values).alias("total_fare_revenue"),
         )
         .orderBy(F.col("trip_date").desc_nulls_last(), F.col("total_fare_revenue").desc_nulls_last())
     )
@@ -55,8 +55,8 @@ def daily_trip_summary(silver: DataFrame, exact_values: bool = True) -> DataFram
         .groupBy("trip_date")
         .agg(
             F.count(F.lit(1)).alias("total_trips"),
-            round_half_up(_mean("trip_duration_minutes", exact_values)).alias("avg_duration_minutes"),
-            round_half_up(_sum("fare_amount", exact_values)).alias("total_fare_revenue"),
+            _mean("trip_duration_minutes", exact_values).alias("avg_duration_minutes"),
+            _sum("fare_amount", exact_values).alias("total_fare_revenue"),
         )
         .orderBy(F.col("trip_date").desc_nulls_last())
     )
@@ -66,7 +66,7 @@ def revenue_by_keys(silver: DataFrame, keys: list[str], trips: str = "trips") ->
     """Trip count and rounded exact fare revenue per key combination."""
     return silver.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(trips),
-        round_half_up(exact_sum("fare_amount")).alias("total_fare_revenue"),
+        rounded_sum("fare_amount").alias("total_fare_revenue"),
     )
 
 
@@ -80,5 +80,7 @@ def partial_sums(silver: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.sum(exact("trip_distance")).alias("distance_sum"),
         F.count("trip_distance").alias("distance_n"),
+        F.bool_or(F.isnan("trip_distance")).alias("distance_nan"),
+        F.bool_or(F.isnan("fare_amount")).alias("fare_nan"),
         F.sum(exact("fare_amount")).alias("fare_sum"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstack.functions import exact, round_half_up, trip_date
+from tripstack.functions import exact, round_half_up, rounded_mean, rounded_sum, trip_date
 from tripstack.plans.environment import ensure_checkpoint_dir
 
 MICROS_PER_MINUTE = 60_000_000
@@ -114,13 +114,15 @@ def daily_revenue_anomalies(silver: DataFrame, days: int = 28, threshold: float
         F.explode(F.sequence(F.date_add("trip_date", 1), F.date_add("trip_date", days))).alias("target"),
         F.col("revenue").alias("x"),
     )
-    mean = contrib.groupBy("target").agg((F.sum("x") / F.lit(float(days))).alias("trailing_mean"), F.count(F.lit(1)).alias("k"))
+    mean = contrib.groupBy("target").agg((F.sum("x") / F.lit(float(days))).alias("trailing_mean"), F.count(F.lit(1)).alias("k"), (F.max("x") == F.min("x")).alias("equal"))
     dev = (
         contrib.join(mean, "target")
-        .groupBy("target", "trailing_mean", "k")
+        .groupBy("target", "trailing_mean", "k", "equal")
         .agg(F.sum((F.col("x") - F.col("trailing_mean")) ** 2).alias("ss"))
     )
-    var = (F.col("ss") + (F.lit(days) - F.col("k")) * F.col("trailing_mean") ** 2) / F.lit(float(days))
+    # Equal values deviate by nothing, which rounding in the mean would hide.
+    level = F.col("equal") & (F.col("k") == days)
+    var = F.when(level, 0.0).otherwise((F.col("ss") + (F.lit(days) - F.col("k")) * F.col("trailing_mean") ** 2) / F.lit(float(days)))
     stats = dev.select(F.col("target").alias("trip_date"), "trailing_mean", F.sqrt(var).alias("trailing_std"))
     scored = (
         daily.filter(F.datediff("trip_date", first) >= days)
@@ -145,8 +147,8 @@ def daily_summary_calendar(silver: DataFrame) -> DataFrame:
     summary = small_table(
         dated.groupBy("trip_date").agg(
             F.count(F.lit(1)).alias("total_trips"),
-            round_half_up(F.avg(exact("trip_duration_minutes"))).alias("avg_duration_minutes"),
-            round_half_up(F.sum(exact("fare_amount"))).alias("total_fare_revenue"),
+            rounded_mean("trip_duration_minutes").alias("avg_duration_minutes"),
+            rounded_sum("fare_amount").alias("total_fare_revenue"),
         )
     )
     calendar = (

@@ -1,223 +1,172 @@
 """Refresh modes for one environment: triggered, continuous and full rebuild.
 
-triggered   every pending source row through bronze and silver (each hop with
-            its own checkpoint, `availableNow`), then the vendor branch, then
-            both gold tables replaced from the whole silver table; then stop.
-continuous  bronze and silver on a processing-time trigger; after each silver
-            micro-batch, gold is recomputed for the pickup days it touched.
-full        everything rebuilt into new folders with new checkpoints, and the
-            catalog switched over only when all six tables are complete.
-
-Gold is never a watermarked stream: late trips always revise their own day.
+triggered   every pending source row through bronze and silver, then the vendor
+            branch, then both gold tables from the whole silver table; then stop.
+continuous  the same hops on a processing-time trigger; each batch also renews the
+            vendor tables and the gold rows of the pickup days it touched.
+full        everything rebuilt into new folders with new progress, and the catalog
+            switched over only when all tables are complete.
+
+All modes use the folders that the environment has recorded, so they can follow
+each other in any order.  Gold is never a watermarked stream: late trips always
+revise their own day.
 """
 
 from __future__ import annotations
 
 import logging
-import os
-import time
+import math
 import uuid
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripstack.operators.checks import require_schema
-from tripstack.operators.quality import TRIP_RULES, VENDOR_RULES, rule_count_columns
+from tripstack.operators.quality import VENDOR_RULES
 from tripstack.plans import layers
 from tripstack.plans.environment import Environment
-from tripstack.sinks.tables import register_table, replace_table
+from tripstack.sinks.tables import publish, replace_table, table_exists, write_version
 from tripstack.sources import landing, tables
 from tripstack.streaming import hops
-from tripstack.streaming.metrics import append_metrics, observed_metrics
+from tripstack.streaming.metrics import METRICS, stored_counts, write_counts
 
 log = logging.getLogger(__name__)
 
 AVAILABLE_NOW = {"availableNow": True}
 GOLD_REVENUE = "gold_integrated_revenue"
 GOLD_DAILY = "gold_daily_trip_summary"
+GOLD = ((GOLD_REVENUE, layers.gold_revenue, "finance"), (GOLD_DAILY, layers.gold_daily_summary, "operations"))
 BRONZE_VENDORS = "bronze_vendor_lookup"
 SILVER_VENDORS = "silver_vendor_lookup"
+#: Source files taken in one micro-batch; a first run over a large table takes many.
+FILES_PER_BATCH = 1000
 
 
-def _metrics_path(env: Environment, version: str) -> str:
-    return env.data_dir("silver_rule_metrics", version)
+def trip_source(spark: SparkSession, source_dir: str, table_name: str | None = None) -> DataFrame:
+    """The trip source as a stream, after checking its schema: a catalog table, or the one under `source_dir`."""
+    if table_name:
+        source = tables.stream_catalog_table(spark, table_name)
+        require_schema(source.schema)
+        return source
+    require_schema(tables.read_table(spark, source_dir, tables.TRIP_RECORDS).schema)
+    return tables.stream_table(spark, source_dir, tables.TRIP_RECORDS, FILES_PER_BATCH)
 
 
-def run_trip_hops(
-    spark: SparkSession, env: Environment, source: DataFrame, trigger: dict = AVAILABLE_NOW, version: str = "v0", quarantine: bool = True
-) -> None:
-    """Run bronze, then silver (and quarantine), each until no data is pending."""
-    bronze = hops.start_bronze(source, env, trigger, version)
-    bronze.awaitTermination()
-    silver = hops.start_silver(spark, env, trigger, version)
-    side = hops.start_quarantine(spark, env, trigger, version) if quarantine else None
-    silver.awaitTermination()
-    if side is not None:
-        side.awaitTermination()
-    append_metrics(spark, _metrics_path(env, version), observed_metrics(silver, hops.RULE_METRICS), TRIP_RULES)
-    hops.register_stream_tables(spark, env, version, quarantine)
+def landing_source(spark: SparkSession, landing_folder: str) -> DataFrame:
+    """Accepted rows of the CSV landing folder as a trip stream (landed_at null)."""
+    lines = landing.lines_from_folder(spark, landing_folder, stream=True, header=True)
+    return landing.as_trip_rows(landing.accepted_rows(landing.parse_lines(lines)))
 
 
-def refresh_vendors(spark: SparkSession, env: Environment, source_dir: str) -> None:
-    """Replace bronze vendors from the lookup, then silver vendors from stored bronze.
+def source_or_landing(
+    spark: SparkSession, source_dir: str, landing_folder: str | None = None, table_name: str | None = None
+) -> tuple[DataFrame, str]:
+    """The trip source stream, or the CSV landing folder if the source is missing or unreadable.
 
-    The vendor rule is counted over the stored bronze rows the silver write
-    reads, in the same run, and stored with the trip rule metrics.
+    Also returns the name under which the stream keeps its progress.  A readable
+    source with a wrong schema is an error, and so is a failure once the stream runs.
     """
-    bronze = layers.bronze_vendors(tables.read_table(spark, source_dir, tables.VENDOR_MASTER))
-    replace_table(spark, env, BRONZE_VENDORS, bronze, "bronze", "vendors")
-    stored = spark.table(f"{env.schema}.{BRONZE_VENDORS}")
-    replace_table(spark, env, SILVER_VENDORS, layers.silver_vendors(stored), "silver", "vendors")
-    counts = stored.agg(F.count(F.lit(1)).alias("rows"), *rule_count_columns(VENDOR_RULES)).first().asDict()
-    store_metrics(spark, env, [(SILVER_VENDORS, 0, counts)], VENDOR_RULES)
+    try:
+        return trip_source(spark, source_dir, table_name), "table" if table_name else "source"
+    except (PySparkException, Py4JJavaError) as err:  # a damaged file surfaces as a plain Java error
+        if landing_folder is None:
+            raise
+        log.warning("bronze trips: trip source unreadable (%s); reading the CSV landing folder", str(err).partition("\n")[0])
+        return landing_source(spark, landing_folder), "landing"
 
 
-def metrics_path(env: Environment, version: str = "v0") -> str:
-    return _metrics_path(env, version)
+def _source_changed(spark: SparkSession, env: Environment, origin: str) -> bool:
+    """Whether the trip tables came from another source, so that they must be rebuilt; a first source is recorded."""
+    known = hops.trip_folders(spark, env).get(hops.ORIGIN)
+    if known is None:
+        hops.record_folders(spark, env, {hops.ORIGIN: origin})
+    else:
+        log.info("bronze trips: stored from %s, now read from %s", known, origin)
+    return known not in (None, origin)
 
 
-def store_metrics(spark: SparkSession, env: Environment, collected: list[tuple], rules, version: str = "v0") -> None:
-    append_metrics(spark, _metrics_path(env, version), collected, rules)
+def run_trip_hops(spark: SparkSession, env: Environment, source: DataFrame, trigger: dict = AVAILABLE_NOW, origin: str = "source") -> None:
+    """Take all pending source rows through bronze and silver."""
+    hops.start_layers(source, env, trigger, origin).awaitTermination()
+    hops.publish_trips(spark, env, hops.trip_folders(spark, env))
 
 
-def run_expectation_report(spark: SparkSession, env: Environment, version: str = "v0") -> DataFrame:
-    """(table_name, rule, action, passed, failed) from the counts a run stored.
+def refresh_vendors(spark: SparkSession, env: Environment, source_dir: str, folders: dict[str, str] | None = None) -> dict[str, str]:
+    """Write bronze vendors from the lookup, then silver vendors from stored bronze; returns their folders.
 
-    Trip rules come from the silver stream's batches, the vendor rule from the
-    silver vendor write; each (query, batch) counts once.
+    The vendor rule is counted over the stored bronze rows, and the counts replace
+    those of the refresh before.  With `folders` given, the catalog stays as it is.
     """
-    stored = spark.read.parquet(_metrics_path(env, version)).dropDuplicates(["query_id", "batch_id", "rule"])
-    table = F.when(F.col("query_id") == SILVER_VENDORS, F.lit(SILVER_VENDORS)).otherwise(F.lit(hops.SILVER))
-    return (
-        stored.withColumn("table_name", table)
-        .groupBy("table_name", "rule", "action")
-        .agg(F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed"))
-    )
+    bronze = write_version(env, BRONZE_VENDORS, layers.bronze_vendors(tables.read_table(spark, source_dir, tables.VENDOR_MASTER)))
+    stored = spark.read.parquet(bronze)
+    silver = write_version(env, SILVER_VENDORS, layers.silver_vendors(stored))
+    metrics = (folders or hops.trip_folders(spark, env))[METRICS]
+    write_counts(stored, VENDOR_RULES, SILVER_VENDORS, f"{metrics}/batch=vendors")
+    if folders is None:
+        publish(spark, env, BRONZE_VENDORS, bronze, "bronze", "vendors")
+        publish(spark, env, SILVER_VENDORS, silver, "silver", "vendors")
+    return {BRONZE_VENDORS: bronze, SILVER_VENDORS: silver}
 
 
-def stored_silver(spark: SparkSession, env: Environment) -> DataFrame:
-    return spark.table(f"{env.schema}.{hops.SILVER}")
+def run_expectation_report(spark: SparkSession, env: Environment) -> DataFrame:
+    """(table_name, rule, action, passed, failed) as counted when the stored rows were written."""
+    return stored_counts(spark, hops.trip_folders(spark, env)[METRICS])
 
 
-def replace_gold(spark: SparkSession, env: Environment) -> None:
-    """Recompute both gold tables from the whole stored silver table and swap them in."""
-    silver = stored_silver(spark, env)
-    replace_table(spark, env, GOLD_REVENUE, layers.gold_revenue(silver), "gold", "finance")
-    replace_table(spark, env, GOLD_DAILY, layers.gold_daily_summary(silver), "gold", "operations")
-
-
-def layer_counts(spark: SparkSession, env: Environment) -> DataFrame:
-    """Six rows: table name, layer, domain and stored row count."""
-    rows = []
-    for name, layer, domain in layers.LAYER_TABLES:
-        spark.catalog.refreshTable(f"{env.schema}.{name}")
-        rows.append((name, layer, domain, spark.table(f"{env.schema}.{name}").count()))
-    return spark.createDataFrame(rows, "table_name string, quality string, domain string, row_count bigint")
-
-
-def landing_source(spark: SparkSession, landing_folder: str) -> DataFrame:
-    """Accepted rows of the CSV landing folder as a trip stream (landed_at null)."""
-    lines = landing.lines_from_folder(spark, landing_folder, stream=True, header=True)
-    return landing.as_trip_rows(landing.accepted_rows(landing.parse_lines(lines)))
+def stored_silver(spark: SparkSession, env: Environment) -> DataFrame:
+    """All silver rows, listed anew, so rows of a batch just written are seen."""
+    return spark.read.parquet(hops.trip_folders(spark, env)[hops.SILVER])
 
 
-def catalog_trip_source(spark: SparkSession, table_name: str) -> DataFrame:
-    """A catalog trip table as a stream, after checking its schema."""
-    source = tables.stream_catalog_table(spark, table_name)
-    require_schema(source.schema)
-    return source
+def replace_gold(spark: SparkSession, env: Environment) -> None:
+    """Recompute both gold tables from the whole stored silver table."""
+    silver = stored_silver(spark, env).drop("trip_date", "batch")
+    for name, build, domain in GOLD:
+        replace_table(spark, env, name, build(silver), "gold", domain)
 
 
-def source_or_landing(
-    spark: SparkSession, source_dir: str, landing_folder: str, table_name: str | None = None
-) -> tuple[DataFrame, str]:
-    """The trip source stream if it can be defined, else the CSV landing folder.
+def refresh_gold_days(spark: SparkSession, env: Environment, new_silver: DataFrame) -> None:
+    """Recompute the gold rows of the pickup days in `new_silver`, from all silver rows of those days.
 
-    The source is the catalog table `table_name` when given, else the trip
-    table under `source_dir`.  Only a failure to define the stream (missing
-    or unreadable table) switches sources; failures after the stream starts do not.  Returns the stream and
-    the storage version to use: each source has its own folders and
-    checkpoints, so switching means a full refresh.
+    Rows of other days are taken over.  Gold is small beside the trips, so it is
+    stored anew as a whole and keeps one layout in every refresh mode.
     """
-    try:
-        source = catalog_trip_source(spark, table_name) if table_name else trip_source(spark, source_dir)
-        log.info("bronze trips: reading the trip source table")
-        return source, "v0"
-    except AnalysisException as err:
-        log.warning("bronze trips: trip source unreadable (%s); reading the CSV landing folder", err.getCondition())
-        return landing_source(spark, landing_folder), "csv"
+    if not all(table_exists(spark, env, name) for name, _, _ in GOLD):
+        replace_gold(spark, env)
+        return
+    touched = hops.touched_days(new_silver)
+    silver = stored_silver(spark, env).where(touched).drop("trip_date", "batch")
+    for name, build, domain in GOLD:
+        kept = spark.table(f"{env.schema}.{name}").where(~touched)
+        replace_table(spark, env, name, kept.unionByName(build(silver)).coalesce(8), "gold", domain)
 
 
-def trip_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The trip source as a stream, after checking its schema (nothing is written on failure)."""
-    require_schema(tables.read_table(spark, source_dir, tables.TRIP_RECORDS).schema)
-    return tables.stream_table(spark, source_dir, tables.TRIP_RECORDS)
+def layer_counts(spark: SparkSession, env: Environment) -> DataFrame:
+    """Six rows: table name, layer, domain and stored row count."""
+    rows = [(name, layer, domain, spark.table(f"{env.schema}.{name}").count()) for name, layer, domain in layers.LAYER_TABLES]
+    return spark.createDataFrame(rows, "table_name string, quality string, domain string, row_count bigint")
 
 
-def triggered_refresh(spark: SparkSession, env: Environment, source_dir: str, version: str = "v0") -> DataFrame:
+def triggered_refresh(
+    spark: SparkSession, env: Environment, source_dir: str, landing_folder: str | None = None, table_name: str | None = None
+) -> DataFrame:
     """Process all pending source rows through every layer, then stop."""
     env.ensure_schema(spark)
-    source = trip_source(spark, source_dir)
-    run_trip_hops(spark, env, source, AVAILABLE_NOW, version)
+    source, origin = source_or_landing(spark, source_dir, landing_folder, table_name)
+    if _source_changed(spark, env, origin):
+        return full_refresh(spark, env, source_dir, landing_folder, table_name)
+    run_trip_hops(spark, env, source, AVAILABLE_NOW, origin)
     refresh_vendors(spark, env, source_dir)
     replace_gold(spark, env)
     return layer_counts(spark, env)
 
 
-def refresh_gold_days(spark: SparkSession, env: Environment, days: DataFrame) -> None:
-    """Recompute both gold tables for the given pickup days only (null day included).
-
-    Gold is stored partitioned by trip_date; only the touched day partitions
-    are overwritten, so untouched days are not rewritten.
-    """
-    touched = [r.trip_date for r in days.select("trip_date").distinct().collect()]
-    if not touched:
-        return
-    known = [d for d in touched if d is not None]
-    cond = F.col("trip_date").isin(known) if known else F.lit(False)
-    if None in touched:
-        cond = cond | F.col("trip_date").isNull()
-    silver = stored_silver(spark, env).filter(cond)
-    for name, build, domain in ((GOLD_REVENUE, layers.gold_revenue, "finance"), (GOLD_DAILY, layers.gold_daily_summary, "operations")):
-        out = build(silver.drop("trip_date"))
-        cols = [c for c in out.columns if c != "trip_date"] + ["trip_date"]
-        path = env.data_dir(name, "days")
-        (
-            out.select(*cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("trip_date")
-            .parquet(path)
-        )
-        register_table(spark, env, name, path, "gold", domain, partition_by=["trip_date"])
-        spark.catalog.refreshTable(f"{env.schema}.{name}")
-
-
-def start_gold_days(spark: SparkSession, env: Environment, trigger: dict, version: str = "v0"):
-    """Stream silver's new rows and recompute gold for the pickup days they touch."""
-    silver_path = env.data_dir(hops.SILVER, version)
-
-    def gold_batch(batch: DataFrame, batch_id: int) -> None:
-        refresh_gold_days(batch.sparkSession, env, batch.select("trip_date"))
-
-    return (
-        spark.readStream.schema(spark.read.parquet(silver_path).schema)
-        .parquet(silver_path)
-        .writeStream.foreachBatch(gold_batch)
-        .option("checkpointLocation", env.checkpoint_dir("gold_days", version))
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def incremental_refresh(spark: SparkSession, env: Environment, source: DataFrame, version: str = "v0") -> None:
-    """Take pending source rows through bronze and silver, then refresh gold
-    only for the pickup days present in the new silver rows (late rows revise
-    their old day; untouched days are not rewritten)."""
+def incremental_refresh(spark: SparkSession, env: Environment, source: DataFrame) -> None:
+    """Take pending source rows through bronze and silver, renewing gold only for the days they touch."""
     env.ensure_schema(spark)
-    run_trip_hops(spark, env, source, AVAILABLE_NOW, version, quarantine=False)
-    start_gold_days(spark, env, AVAILABLE_NOW, version).awaitTermination()
+    hops.start_layers(source, env, AVAILABLE_NOW, then=lambda session, rows: refresh_gold_days(session, env, rows)).awaitTermination()
+    hops.publish_trips(spark, env, hops.trip_folders(spark, env))
 
 
 def continuous_refresh(
@@ -226,74 +175,55 @@ def continuous_refresh(
     source_dir: str,
     interval: str = "2 seconds",
     run_seconds: float | None = None,
-    version: str = "v0",
+    landing_folder: str | None = None,
+    table_name: str | None = None,
 ) -> DataFrame:
-    """Keep all six tables current while source rows arrive.
+    """Keep all tables current while source rows arrive.
 
-    Bronze and silver run on a processing-time trigger.  A third query reads
-    silver's new rows and, per micro-batch, recomputes gold for the days they
-    touch.  With `run_seconds=None` the job stops once every arrived row has
-    gone through all layers; otherwise it runs that long.
+    With `run_seconds=None` the job stops once every arrived row has gone through
+    all layers; otherwise it runs that long.  A failed batch ends it with its error.
     """
     env.ensure_schema(spark)
-    source = trip_source(spark, source_dir)
-    trigger = {"processingTime": interval}
+    source, origin = source_or_landing(spark, source_dir, landing_folder, table_name)
+    if _source_changed(spark, env, origin):
+        full_refresh(spark, env, source_dir, landing_folder, table_name)
     refresh_vendors(spark, env, source_dir)
-    queries = []
-    silver = None
-    collected: list[tuple] = []
+
+    def then(session: SparkSession, new_silver: DataFrame) -> None:
+        refresh_vendors(session, env, source_dir)
+        refresh_gold_days(session, env, new_silver)
+
+    query = hops.start_layers(source, env, {"processingTime": interval}, origin, then=then)
     try:
-        bronze = hops.start_bronze(source, env, trigger, version)
-        queries.append(bronze)
-        bronze.processAllAvailable()
-        silver = hops.start_silver(spark, env, trigger, version)
-        queries.append(silver)
-        silver.processAllAvailable()
-        hops.register_stream_tables(spark, env, version)
-        gold = start_gold_days(spark, env, trigger, version)
-        queries.append(gold)
         if run_seconds is None:
-            for q in queries:
-                q.processAllAvailable()
+            query.processAllAvailable()
+        elif math.isinf(run_seconds):
+            query.awaitTermination()
         else:
-            deadline = time.monotonic() + run_seconds
-            while time.monotonic() < deadline:
-                time.sleep(1.0)
-                collected += observed_metrics(silver, hops.RULE_METRICS)
+            query.awaitTermination(run_seconds)
     finally:
-        if silver is not None:
-            collected += observed_metrics(silver, hops.RULE_METRICS)
-        for q in queries:
-            q.stop()
-    unique = {(q, b): v for q, b, v in collected}
-    append_metrics(spark, _metrics_path(env, version), [(q, b, v) for (q, b), v in unique.items()], TRIP_RULES)
+        query.stop()
+    hops.publish_trips(spark, env, hops.trip_folders(spark, env))
     return layer_counts(spark, env)
 
 
-def full_refresh(spark: SparkSession, env: Environment, source_dir: str) -> DataFrame:
-    """Rebuild all six tables from scratch into new folders with new checkpoints.
+def full_refresh(
+    spark: SparkSession, env: Environment, source_dir: str, landing_folder: str | None = None, table_name: str | None = None
+) -> DataFrame:
+    """Rebuild all tables from scratch into new folders with new progress.
 
-    Nothing is switched until every table is complete: the trip hops write to
-    a new version's folders, the batch tables are written to new folders, and
-    only then are the catalog entries moved.  Old tables stay readable
-    meanwhile, with their comments and properties.
+    Nothing is switched until every table is complete, so readers keep the old
+    tables meanwhile.  Later refreshes of any mode go on from the new ones.
     """
     env.ensure_schema(spark)
-    version = f"r_{uuid.uuid4().hex[:10]}"
-    staging = Environment(env.name, os.path.join(env.root, "rebuilds", version), f"{env.schema}_{version}")
-    staging.ensure_schema(spark)
-    source = trip_source(spark, source_dir)
-    run_trip_hops(spark, staging, source, AVAILABLE_NOW, version)
-    refresh_vendors(spark, staging, source_dir)
-    replace_gold(spark, staging)
+    source, origin = source_or_landing(spark, source_dir, landing_folder, table_name)
+    folders = hops.new_folders(env, f"r_{uuid.uuid4().hex[:10]}") | {hops.ORIGIN: origin}
+    hops.start_layers(source, env, AVAILABLE_NOW, origin, folders).awaitTermination()
+    built = refresh_vendors(spark, env, source_dir, folders)
+    silver = spark.read.parquet(folders[hops.SILVER]).drop("trip_date", "batch")
+    built |= {name: write_version(env, name, build(silver)) for name, build, _ in GOLD}
+    hops.use_folders(spark, env, folders)
     for name, layer, domain in layers.LAYER_TABLES:
-        location = _location(spark, staging, name)
-        parts = ["trip_date"] if name == hops.SILVER else []
-        register_table(spark, env, name, location, layer, domain, partition_by=parts)
-    spark.sql(f"DROP SCHEMA IF EXISTS `{staging.schema}` CASCADE")
+        if name in built:
+            publish(spark, env, name, built[name], layer, domain)
     return layer_counts(spark, env)
-
-
-def _location(spark: SparkSession, env: Environment, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {env.table(name)}").collect()
-    return next(r.data_type for r in rows if r.col_name == "Location")

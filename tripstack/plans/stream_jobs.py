@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstack.plans import refresh
 from tripstack.plans.environment import Environment
-from tripstack.sinks.compaction import table_location
 from tripstack.sources import tables
 from tripstack.streaming import jobs
 from tripstack.streaming.batches import BatchTable
@@ -49,18 +48,18 @@ def stream_append_only_change_feed(spark: SparkSession, source_dir: str) -> Data
     env = _env(spark)
     out = BatchTable(env.data_dir("bronze_trip_changes"))
     log = tables.stream_table(spark, source_dir, tables.TRIP_CHANGE_LOG)
-    jobs.start_append_only(log, out, env.checkpoint_dir("bronze_trip_changes"), NOW).awaitTermination()
-    return out.rows(spark)
+    changing = BatchTable(env.data_dir("changing_commits"))
+    jobs.start_append_only(log, out, changing, env.checkpoint_dir("bronze_trip_changes"), NOW).awaitTermination()
+    return jobs.append_only_rows(spark, out, changing)
 
 
 def stream_trips_enriched_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver trip stream labelled with names from the stored vendor lookup."""
     env = _env(spark)
     refresh.refresh_vendors(spark, env, source_dir)
-    vendors_path = table_location(spark, env, refresh.SILVER_VENDORS)
     out = BatchTable(env.data_dir("silver_trips_enriched"))
     silver = jobs.silver_of(tables.stream_table(spark, source_dir, tables.TRIP_RECORDS))
-    jobs.start_enrich(silver, vendors_path, out, env.checkpoint_dir("silver_trips_enriched"), NOW).awaitTermination()
+    jobs.start_enrich(silver, f"{env.schema}.{refresh.SILVER_VENDORS}", out, env.checkpoint_dir("silver_trips_enriched"), NOW).awaitTermination()
     return out.rows(spark)
 
 

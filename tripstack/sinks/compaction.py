@@ -9,65 +9,58 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.plans.environment import Environment
-from tripstack.sinks.tables import register_table, table_properties
+from tripstack.sinks.tables import publish, table_location, table_properties
+from tripstack.streaming import hops
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
-def data_file_stats(spark: SparkSession, location: str) -> tuple[int, int]:
-    """(number of Parquet data files, total bytes) under a folder, from file metadata only."""
+def data_file_stats(spark: SparkSession, location: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> tuple[int, int, int]:
+    """Parquet data files under a folder, their bytes, and how many are below the target, from metadata only."""
     row = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", True)
         .load(location)
-        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
+        .agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0)), F.count_if(F.col("length") < target_bytes))
         .first()
     )
-    return int(row["n"]), int(row["bytes"])
+    return int(row[0]), int(row[1]), int(row[2])
 
 
-def table_location(spark: SparkSession, env: Environment, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {env.table(name)}").collect()
-    return next(r.data_type for r in rows if r.col_name == "Location")
+def compact_table(spark: SparkSession, env: Environment, name: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> str:
+    """Rewrite table `name` into fewer files of about the target size and point the table to them.
 
+    Tables with more than one file below the target always get fewer files.  The
+    rows, the comment and the properties stay; the old folder is left for readers
+    still using it.  Partitions stay partitions, and a large one is split over
+    several tasks.
 
-def compact_table(
-    spark: SparkSession, env: Environment, name: str, target_bytes: int = DEFAULT_TARGET_BYTES
-) -> str:
-    """Rewrite table `name` into about ceil(size / target) files and swap it in.
-
-    Rows are spread evenly over the output files (round-robin repartition),
-    so no file grows much beyond the target; a partitioned table keeps its
-    partitions, each rewritten into files of about the target size.  The
-    rows, the comment and the properties stay; the old folder is left for
-    readers still using it.
+    A trip table that a stream appends to is compacted up to its newest batch, which
+    is copied as it is: should that batch be repeated, it still replaces itself.  The
+    stream goes on in the new folder.  Run it between two batches.
     """
     old = table_location(spark, env, name)
-    files, size = data_file_stats(spark, old)
-    if files <= 1:
-        return old
-    n_out = max(1, math.ceil(size / target_bytes))
-    if n_out >= files:
+    files, size, small = data_file_stats(spark, old, target_bytes)
+    if small <= 1:
         return old
+    wanted = max(1, min(math.ceil(size / target_bytes), files - 1))
     props = table_properties(spark, env, name)
-    full_name = f"{env.schema}.{name}"
-    parts = [c.name for c in spark.catalog.listColumns(full_name) if c.isPartition]
-    rows = spark.table(full_name)
+    parts = [x for x in props.get("partitioned_by", "").split(",") if x]
     location = env.data_dir(name, f"c_{uuid.uuid4().hex[:12]}")
+    rows = spark.read.parquet(old)
+    if parts == ["batch"]:
+        newest = rows.select("batch", F.col("_metadata.file_modification_time").alias("at")).agg(F.max_by("batch", "at")).first()[0]
+        last = rows.where(F.col("batch") == newest).drop("batch")
+        rest = rows.where(F.col("batch") != newest).drop("batch")
+        rest.repartition(wanted).write.parquet(f"{location}/batch=compact-{uuid.uuid4().hex[:8]}")
+        last.coalesce(wanted).write.parquet(f"{location}/batch={newest}")
+        hops.use_folders(spark, env, {name: location})
+        return location
     if parts:
-        # One task per partition value; files within it are cut at about the target size.
-        count = rows.count()
-        per_file = max(1, int(target_bytes * count / max(size, 1))) if count else 1
-        (
-            rows.repartition(*parts)
-            .write.format("parquet")
-            .mode("errorifexists")
-            .option("maxRecordsPerFile", per_file)
-            .partitionBy(*parts)
-            .save(location)
-        )
+        per_file = max(1, int(target_bytes * rows.count() / max(size, 1)))
+        rows.hint("rebalance", *parts).write.option("maxRecordsPerFile", per_file).parquet(location, partitionBy=parts)
     else:
-        rows.repartition(n_out).write.format("parquet").mode("errorifexists").save(location)
-    register_table(spark, env, name, location, props.get("quality", ""), props.get("domain", ""), partition_by=parts)
+        rows.repartition(wanted).write.parquet(location)
+    publish(spark, env, name, location, props.get("quality", ""), props.get("domain", ""), parts)
     return location

@@ -1,11 +1,9 @@
-"""Layer tables in the Spark catalog, backed by Parquet folders.
-
-Batch tables are replaced atomically: the new rows are written to a fresh
-folder, and only then does the catalog entry move to it (`ALTER TABLE ... SET
-LOCATION`).  Readers see the old or the new rows, never a mix or an empty
-table, and a failed write leaves the table, its comment and its properties
-as they were.  Stream tables are appended by Spark's file sink, whose commit
-log makes every micro-batch land exactly once.
+"""Layer tables in the Spark catalog, backed by versioned Parquet folders.
+
+A catalog entry is a view over one folder, with the table's comment and
+properties.  Replacing a table writes the new rows to a fresh folder and then
+exchanges the view in one step, so readers see the old or the new rows, never a
+mix, new columns show at once, and a failed write leaves everything as it was.
 """
 
 from __future__ import annotations
@@ -14,100 +12,45 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tripstack.plans.environment import Environment
 from tripstack.plans.layers import TABLE_COMMENTS
 
 
-def _props(layer: str, domain: str) -> str:
-    return f"'quality' = '{layer}', 'domain' = '{domain}'"
-
-
 def table_exists(spark: SparkSession, env: Environment, name: str) -> bool:
     return spark.catalog.tableExists(f"{env.schema}.{name}")
 
 
-def register_table(
-    spark: SparkSession,
-    env: Environment,
-    name: str,
-    location: str,
-    layer: str,
-    domain: str,
-    schema_ddl: str | None = None,
-    partition_by: Sequence[str] = (),
+def publish(
+    spark: SparkSession, env: Environment, name: str, location: str, layer: str, domain: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Point the catalog table at `location`, creating it with comment and properties if new."""
-    if table_exists(spark, env, name):
-        spark.sql(f"ALTER TABLE {env.table(name)} SET LOCATION '{location}'")
-        sync_partitions(spark, env, name, partition_by)
-        return
+    """Point the catalog entry at `location`, creating it if new."""
     comment = TABLE_COMMENTS.get(name, name).replace("'", "''")
-    columns = f"({schema_ddl})" if schema_ddl else ""
-    # Without a column list, Spark infers the schema and partitions from the folder.
-    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by and schema_ddl else ""
-    spark.sql(
-        f"CREATE TABLE {env.table(name)} {columns} USING parquet {parts} LOCATION '{location}' "
-        f"COMMENT '{comment}' TBLPROPERTIES ({_props(layer, domain)})"
-    )
-    sync_partitions(spark, env, name, partition_by)
-
-
-def sync_partitions(spark: SparkSession, env: Environment, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Let the catalog see the table's current partition folders, and drop cached listings."""
-    if partition_by:
-        spark.sql(f"ALTER TABLE {env.table(name)} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(f"{env.schema}.{name}")
+    properties = {"quality": layer, "domain": domain, "location": location, "partitioned_by": ",".join(partition_by)}
+    listed = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {env.table(name)} COMMENT '{comment}' TBLPROPERTIES ({listed}) AS SELECT * FROM parquet.`{location}`")
 
 
 def replace_table(
-    spark: SparkSession,
-    env: Environment,
-    name: str,
-    df: DataFrame,
-    layer: str,
-    domain: str,
-    partition_by: Sequence[str] = (),
+    spark: SparkSession, env: Environment, name: str, df: DataFrame, layer: str, domain: str, partition_by: Sequence[str] = ()
 ) -> str:
-    """Write `df` to a new folder, then swap the table to it; returns the folder."""
-    location = env.data_dir(name, f"v_{uuid.uuid4().hex[:12]}")
-    writer = df.write.format("parquet").mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
-    register_table(spark, env, name, location, layer, domain, df.schema.toDDL(), partition_by)
+    """Write `df` to a new folder, then point the table to it; returns the folder."""
+    location = write_version(env, name, df, partition_by)
+    publish(spark, env, name, location, layer, domain, partition_by)
     return location
 
 
-def append_stream(
-    df: DataFrame,
-    env: Environment,
-    name: str,
-    trigger: dict,
-    partition_by: Sequence[str] = (),
-    version: str = "v0",
-    query_name: str | None = None,
-) -> StreamingQuery:
-    """Start appending a stream to the table's folder with its own checkpoint.
-
-    The checkpoint and the folder belong together: a new folder always gets a
-    new checkpoint (see `version`), never an old one.
-    """
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", env.data_dir(name, version))
-        .option("checkpointLocation", env.checkpoint_dir(name, version))
-        .outputMode("append")
-        .trigger(**trigger)
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.start()
+def write_version(env: Environment, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    """Write `df` to a new folder of the table without pointing the table to it."""
+    location = env.data_dir(name, f"v_{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(location, partitionBy=list(partition_by) or None)
+    return location
 
 
 def table_properties(spark: SparkSession, env: Environment, name: str) -> dict[str, str]:
     rows = spark.sql(f"SHOW TBLPROPERTIES {env.table(name)}").collect()
     return {r.key: r.value for r in rows}
+
+
+def table_location(spark: SparkSession, env: Environment, name: str) -> str:
+    return table_properties(spark, env, name)["location"]

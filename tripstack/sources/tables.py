@@ -48,18 +48,16 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
-    """True when `path` names one Parquet file rather than a folder of them.
+    """True when `path` names one file rather than a folder, on any file system that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
 
-    Uses Spark's own file listing, so it works on any file system Spark reads.
-    """
-    files = spark.read.option("recursiveFileLookup", True).parquet(path).inputFiles()
-    base = path.rstrip("/").rpartition("/")[2]
-    return len(files) == 1 and files[0].rstrip("/").endswith("/" + base)
 
 def stream_catalog_table(spark: SparkSession, table_name: str) -> DataFrame:
     """A catalog table as a stream (`readStream.table`): existing rows, then appends.
 
     Defining the stream raises AnalysisException at once when the table is
-    missing or unreadable, which is what the CSV fallback catches.
+    missing or unreadable, which is what the CSV fallback catches.  Formats that
+    record changes skip the commits that update or delete rows.
     """
-    return spark.readStream.table(table_name)
+    return spark.readStream.option("skipChangeCommits", True).table(table_name)

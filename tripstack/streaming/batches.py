@@ -26,7 +26,9 @@ class BatchTable:
         """All stored rows (with batch_id), or those of batches before `before`; None if empty."""
         try:
             df = spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if before is not None:
             df = df.filter(F.col("batch_id") < before)

@@ -1,63 +1,111 @@
-"""The streaming hops of the trip branch: source -> bronze -> silver (+ quarantine).
+"""The streaming hops of the trip branch: source -> bronze -> silver and quarantine.
 
-Each hop reads its upstream as a stream, transforms only the new rows and
-appends them to its table with its own checkpoint, so a restart resumes
-where the last committed batch ended.  Silver reads bronze through bronze's
-file-sink commit log, so it never sees a partially written batch.
+One query reads the source.  For every micro-batch it stores the bronze rows,
+reads them back and stores what follows from them: silver rows, quarantined rows
+and the rule counts.  Each output has one folder per batch, written in overwrite
+mode, so a batch that is repeated after a failure replaces its first attempt and
+every row and count lands once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripstack.operators.quality import TRIP_RULES, failing_any, keep_passing, observe_rules
+from tripstack.functions import trip_date
+from tripstack.operators.quality import TRIP_RULES, failing_any
 from tripstack.plans import layers
 from tripstack.plans.environment import Environment
-from tripstack.sinks.tables import append_stream, register_table
-from tripstack.functions import trip_date
+from tripstack.sinks.tables import publish
+from tripstack.streaming.metrics import METRICS, write_counts
 
 BRONZE = "bronze_nyctaxi_trips"
 SILVER = "silver_nyctaxi_trips"
 QUARANTINE = "silver_nyctaxi_trips_quarantine"
-RULE_METRICS = "silver_rules"
+CHECKPOINT = "checkpoint"
+ORIGIN = "origin"
+FOLDERS = (BRONZE, SILVER, QUARANTINE, METRICS)
 
 
-def start_bronze(source: DataFrame, env: Environment, trigger: dict, version: str = "v0") -> StreamingQuery:
-    """Append every new source row, stamped with its micro-batch's processing time."""
-    return append_stream(layers.bronze_trips(source), env, BRONZE, trigger, version=version, query_name=None)
+def new_folders(env: Environment, generation: str) -> dict[str, str]:
+    """Folders for the trip tables and their stream's progress, which belong together."""
+    return {name: env.data_dir(name, generation) for name in FOLDERS} | {CHECKPOINT: env.checkpoint_dir("trips", generation)}
 
 
-def bronze_stream(spark: SparkSession, env: Environment, version: str = "v0") -> DataFrame:
-    """Bronze rows as a stream, read through bronze's commit log."""
-    path = env.data_dir(BRONZE, version)
-    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+def _log_path(env: Environment) -> str:
+    return env.data_dir("trip_folders", "log")
 
 
-def silver_transform(bronze: DataFrame) -> DataFrame:
-    """Silver rows of a (streaming) bronze frame, with the rules observed first.
+def trip_folders(spark: SparkSession, env: Environment) -> dict[str, str]:
+    """The folders in use, whatever job chose them last."""
+    folders = new_folders(env, "v0")
+    try:
+        log = spark.read.parquet(_log_path(env))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return folders
+    return folders | {r.name: r.location for r in log.groupBy("name").agg(F.max_by("location", "at").alias("location")).collect()}
 
-    The observation counts every bronze row for every rule before the drop
-    rules filter; `trip_date` is added as the storage partition key.
-    """
-    observed = observe_rules(layers.with_duration(bronze), TRIP_RULES, RULE_METRICS)
-    return keep_passing(observed, TRIP_RULES).withColumn("trip_date", trip_date("tpep_pickup_datetime"))
 
+def record_folders(spark: SparkSession, env: Environment, folders: dict[str, str]) -> None:
+    """Record folders, and the name of the source that fills them, for all later jobs."""
+    rows = [(name, location, time.time_ns()) for name, location in folders.items()]
+    spark.createDataFrame(rows, "name string, location string, at bigint").coalesce(1).write.mode("append").parquet(_log_path(env))
 
-def start_silver(spark: SparkSession, env: Environment, trigger: dict, version: str = "v0") -> StreamingQuery:
-    return append_stream(
-        silver_transform(bronze_stream(spark, env, version)), env, SILVER, trigger, ["trip_date"], version
-    )
 
+def use_folders(spark: SparkSession, env: Environment, folders: dict[str, str]) -> None:
+    """Record the folders and point the catalog to them."""
+    record_folders(spark, env, folders)
+    publish_trips(spark, env, trip_folders(spark, env))
 
-def start_quarantine(spark: SparkSession, env: Environment, trigger: dict, version: str = "v0") -> StreamingQuery:
-    """Rows removed by the drop rules, with the rules they failed, beside silver."""
-    return append_stream(failing_any(bronze_stream(spark, env, version), TRIP_RULES), env, QUARANTINE, trigger, version=version)
 
+def publish_trips(spark: SparkSession, env: Environment, folders: dict[str, str]) -> None:
+    for name, layer in ((BRONZE, "bronze"), (SILVER, "silver"), (QUARANTINE, "silver")):
+        publish(spark, env, name, folders[name], layer, "trips", ["batch"])
+
+
+def start_layers(
+    source: DataFrame,
+    env: Environment,
+    trigger: dict,
+    origin: str = "source",
+    folders: dict[str, str] | None = None,
+    then: Callable[[SparkSession, DataFrame], None] | None = None,
+) -> StreamingQuery:
+    """Take new source rows through bronze and silver.
+
+    `origin` names the source: each has its own progress, and all add to the same
+    tables.  Without `folders`, every batch looks up those in use, so a table that
+    was compacted meanwhile is found.  `then` is called after each batch with its
+    silver rows.
+    """
 
-def register_stream_tables(spark: SparkSession, env: Environment, version: str = "v0", quarantine: bool = False) -> None:
-    """Point the bronze and silver catalog tables at the hop folders."""
-    register_table(spark, env, BRONZE, env.data_dir(BRONZE, version), "bronze", "trips")
-    register_table(spark, env, SILVER, env.data_dir(SILVER, version), "silver", "trips", partition_by=["trip_date"])
-    if quarantine:
-        register_table(spark, env, QUARANTINE, env.data_dir(QUARANTINE, version), "silver", "trips")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        places = folders or trip_folders(spark, env)
+        part = f"batch={origin}-{batch_id}"
+        layers.bronze_trips(batch).write.mode("overwrite").parquet(f"{places[BRONZE]}/{part}")
+        stored = spark.read.parquet(f"{places[BRONZE]}/{part}")
+        # Days are kept together in files of a good size, and a very large day is split.
+        silver = layers.silver_trips(stored).withColumn("trip_date", trip_date("tpep_pickup_datetime"))
+        silver.hint("rebalance", "trip_date").sortWithinPartitions("trip_date").write.mode("overwrite").parquet(f"{places[SILVER]}/{part}")
+        failing_any(stored, TRIP_RULES).write.mode("overwrite").parquet(f"{places[QUARANTINE]}/{part}")
+        write_counts(stored, TRIP_RULES, SILVER, f"{places[METRICS]}/{part}")
+        if then:
+            then(spark, spark.read.parquet(f"{places[SILVER]}/{part}"))
+
+    checkpoint = (folders or trip_folders(source.sparkSession, env))[CHECKPOINT]
+    return source.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint}/{origin}").trigger(**trigger).start()
+
+
+def touched_days(silver: DataFrame) -> Column:
+    """Whether a row's `trip_date` occurs in `silver`, null included; the calendar bounds the days."""
+    days = [r.trip_date for r in silver.select("trip_date").distinct().collect()]
+    known = F.coalesce(F.col("trip_date").isin([d for d in days if d is not None]), F.lit(False))
+    return known | F.col("trip_date").isNull() if None in days else known

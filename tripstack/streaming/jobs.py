@@ -61,21 +61,31 @@ def current_trips(spark: SparkSession, start: DataFrame, out: BatchTable) -> Dat
     return changes.apply_changes(start, stored.drop("batch_id"))
 
 
-def start_append_only(stream: DataFrame, out: BatchTable, checkpoint: str, trigger: dict):
-    """Forward rows of commits that only insert; a commit never spans batches."""
+def start_append_only(stream: DataFrame, out: BatchTable, changing: BatchTable, checkpoint: str, trigger: dict):
+    """Store the rows of every batch, and in `changing` the commits that updated or deleted any.
+
+    A commit can be spread over batches or be delivered again, so whether it only
+    inserts is known only from all batches: read the feed with `append_only_rows`.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        changing.write(batch.where("change_type <> 'insert'").select("commit_id").distinct(), batch_id)
         out.write(changes.append_only_commits(batch), batch_id)
 
     return start_batches(stream, handle, checkpoint, trigger)
 
 
-def start_enrich(silver_stream: DataFrame, vendors_path: str, out: BatchTable, checkpoint: str, trigger: dict):
-    """Silver trips with vendor names; the lookup is read again for every batch,
+def append_only_rows(spark: SparkSession, out: BatchTable, changing: BatchTable) -> DataFrame:
+    """The stored rows of commits that, over all batches so far, only insert."""
+    return out.rows(spark).join(changing.rows(spark).distinct(), "commit_id", "left_anti").select(*out.rows(spark).columns)
+
+
+def start_enrich(silver_stream: DataFrame, vendors_table: str, out: BatchTable, checkpoint: str, trigger: dict):
+    """Silver trips with vendor names; the lookup table is looked up again for every batch,
     so a refreshed vendor table is picked up by the next batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        vendors = batch.sparkSession.read.parquet(vendors_path)
+        vendors = batch.sparkSession.table(vendors_table)
         out.write(lookups.enrich_trips(batch, vendors), batch_id)
 
     return start_batches(silver_stream, handle, checkpoint, trigger)

@@ -1,9 +1,7 @@
-"""Per-batch rule metrics published by streaming queries.
+"""Rule counts of stored batches, each written with its batch.
 
-Spark reports named `observe` metrics with each micro-batch's progress.
-They are read from the query's progress reports and stored keyed by (query,
-batch id), so a batch reported twice, or replayed after a restart, counts
-once in the totals.
+A batch that is repeated writes its counts again in the same place, so totals
+hold over any number of batches, restarts and crashes.
 """
 
 from __future__ import annotations
@@ -12,49 +10,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tripstack.operators.quality import Rule
+from tripstack.operators.quality import Rule, expectation_counts
 
+METRICS = "silver_rule_metrics"
 
-def observed_metrics(query: StreamingQuery, name: str) -> list[tuple]:
-    """(query id, batch id, metric values) of every recent progress carrying `name`.
 
-    Spark keeps the last `spark.sql.streaming.numRecentProgressUpdates`
-    progress reports per query; long-running jobs call this periodically and
-    the batch-id key removes repeats.
-    """
-    out = []
-    for progress in query.recentProgress:
-        observed = progress.observedMetrics or {}
-        if name in observed:
-            out.append((str(progress.id), int(progress.batchId), observed[name].asDict()))
-    return out
+def write_counts(rows: DataFrame, rules: Sequence[Rule], table: str, path: str) -> None:
+    """Count the rows that pass and fail each rule, and store the counts at `path`."""
+    expectation_counts(rows, rules).select(F.lit(table).alias("table_name"), "*").coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def metrics_frame(spark: SparkSession, collected: list[tuple], rules: Sequence[Rule]) -> DataFrame:
-    """(query_id, batch_id, rule, action, passed, failed) rows from collected metrics."""
-    rows = []
-    for query_id, batch_id, values in collected:
-        total = int(values.get("rows", 0))
-        for r in rules:
-            failed = int(values.get(r.name, 0))
-            rows.append((query_id, batch_id, r.name, r.action, total - failed, failed))
-    schema = "query_id string, batch_id bigint, rule string, action string, passed bigint, failed bigint"
-    return spark.createDataFrame(rows, schema)
-
-
-def append_metrics(spark: SparkSession, path: str, collected: list[tuple], rules: Sequence[Rule]) -> None:
-    if collected:
-        metrics_frame(spark, collected, rules).write.mode("append").parquet(path)
+def stored_counts(spark: SparkSession, path: str) -> DataFrame:
+    """(table_name, rule, action, passed, failed) over all stored batches."""
+    return spark.read.parquet(path).groupBy("table_name", "rule", "action").agg(
+        F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed")
+    )
 
 
 def rule_totals(spark: SparkSession, path: str, rules: Sequence[Rule]) -> DataFrame:
-    """Totals per rule over all stored batches, each (query, batch) counted once."""
-    names = [r.name for r in rules]
-    stored = spark.read.parquet(path).filter(F.col("rule").isin(names)).dropDuplicates(["query_id", "batch_id", "rule"])
-    totals = stored.groupBy("rule", "action").agg(
-        F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed")
-    )
+    """Totals of the given rules, in their order."""
     order = spark.createDataFrame([(r.name, i) for i, r in enumerate(rules)], "rule string, pos int")
-    return totals.join(order, "rule").orderBy("pos").select("rule", "action", "passed", "failed")
+    return stored_counts(spark, path).join(order, "rule").orderBy("pos").select("rule", "action", "passed", "failed")
