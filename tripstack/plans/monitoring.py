@@ -158,7 +158,7 @@ def peak_trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
     trips = silver_from_source(spark, source_dir).where("tpep_dropoff_datetime > tpep_pickup_datetime").select(F.col("tpep_pickup_datetime").alias("a"), F.col("tpep_dropoff_datetime").alias("b"))
     steps = trips.select(F.inline(F.array(F.struct(F.col("a").alias("t"), F.lit(1).alias("d")), F.struct(F.col("b").alias("t"), F.lit(-1).alias("d")))))
     days = trips.agg(F.min(trip_date("a")).alias("low"), F.max(trip_date("b")).alias("high")).where("low is not null")
-    midnights = days.select(F.explode(F.sequence("low", "high")).cast("timestamp_ntz").alias("t"), F.lit(0).alias("d"))
+    midnights = days.select(F.explode(F.sequence("low", "high")).alias("day")).select(F.col("day").cast("timestamp_ntz").alias("t"), F.lit(0).alias("d"))
     moments = steps.union(midnights).groupBy("t").agg(F.sum("d").alias("d")).withColumn("hour", F.date_trunc("hour", "t"))
     hours = moments.groupBy("hour").agg(F.sum("d").alias("change"))
     before = hours.select("hour", (F.sum("change").over(Window.orderBy("hour")) - F.col("change")).alias("before"))
