@@ -22,6 +22,8 @@ GRAM = 16
 WINDOW = 17
 #: Documents that are sorted together when neighbours are looked up.
 RANGE_DOCS = 1024
+#: Ranges at most; beyond them ranges grow. One row for each is broadcast, under 10 MB in all.
+MOST_RANGES = 100_000
 
 
 class Marks:
@@ -137,7 +139,7 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
     gets the one document that follows it.
     """
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(2**63))).alias("rank"))
-    parts = -(-max(1, docs.count()) // RANGE_DOCS)
+    parts = min(MOST_RANGES, -(-max(1, docs.count()) // RANGE_DOCS))
     splits = sorted(set(docs.select("doc_id").approxQuantile("doc_id", [x / parts for x in range(1, parts)], 0.25 / parts))) if parts > 1 else []
     placed = rows.withColumn("part", F.lit(0.0))
     if splits:
@@ -147,7 +149,7 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
     order = Window.orderBy("part")
     tops = placed.groupBy("part").agg(F.max("rank").alias("top"))
     tops = tops.select("top", F.coalesce(F.lead("part").over(order), F.min("part").over(Window.partitionBy())).alias("into"))
-    edges = rows.join(tops, rows["rank"] == tops["top"]).select("doc_id", "text", "rank", F.col("into").alias("part"), F.lit(True).alias("edge"))
+    edges = rows.join(F.broadcast(tops), rows["rank"] == tops["top"]).select("doc_id", "text", "rank", F.col("into").alias("part"), F.lit(True).alias("edge"))
     together = placed.withColumn("edge", F.lit(False)).select("doc_id", "text", "rank", "part", "edge").union(edges)
     ordered = together.repartition("part").sortWithinPartitions("part", "edge", F.desc("rank"), "text")
     return ordered.select("doc_id", "text", "edge").mapInArrow(
