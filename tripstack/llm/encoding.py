@@ -10,17 +10,20 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 from typing import Generic, TypeVar
 
-import numpy as np
-
 V = TypeVar("V")
 
-_SAFE_CUT = re.compile(r"(?<=\S) ")
-_UNSAFE_SPACE = re.compile(r"\A |\s ")
+# Both start with the space, to which the search can jump.
+_SAFE_CUT = re.compile(r" (?<=\S )")
+_UNSAFE_SPACE = re.compile(r" (?<=\s )")
+#: Pieces of one or two plain words: a token never joins letters with a comma, a full stop or a line end.
+_WORD = "([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)"
+_PLAIN = re.compile(rf"{_WORD}(?:\n{_WORD})?")
 #: Characters of a long text that are cut into pieces at once.
 SECTION = 1 << 20
 #: Pieces kept in a worker; beyond it the store starts anew.
@@ -28,7 +31,7 @@ KEPT_PIECES = 400_000
 
 
 def _cut(text: str) -> list[str]:
-    return _SAFE_CUT.split(text) if _UNSAFE_SPACE.search(text) else text.split(" ")
+    return _SAFE_CUT.split(text) if text.startswith(" ") or _UNSAFE_SPACE.search(text) else text.split(" ")
 
 
 def sections(text: str) -> Iterator[list[str]]:
@@ -55,16 +58,31 @@ class PieceEncoder(Generic[V]):
         self._tokenizer.no_padding()
         self._value = value
         self._known: dict[str, V] = {}
+        #: Words at the start of a line, encoded with the line end before them.
+        self._starts: dict[str, V] = {}
+        self._signs = dict(zip(["", ".", ","], self._encode(["", ".", ","])))
 
     def _encode(self, texts: list[str]) -> list[V]:
         return [self._value(x.ids) for x in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: set[str]) -> None:
-        new = list(pieces.difference(self._known))
+        """Encode new pieces; plain ones are put together from their words, which repeat more often."""
+        new = pieces.difference(self._known)
         if len(self._known) + len(new) > KEPT_PIECES:
             self._known.clear()
-            new = list(pieces)
-        self._known.update(zip(new, self._encode([f" {x}" for x in new])))
+            new = pieces
+        plain = {x: found.groups() for x in new if (found := _PLAIN.fullmatch(x)) and (found[2] or found[3])}
+        words = {x for x in new if x not in plain} | {x[0] for x in plain.values()}
+        words = list(words.difference(self._known))
+        self._known.update(zip(words, self._encode([f" {x}" for x in words])))
+        starts = list({x[2] for x in plain.values() if x[2]}.difference(self._starts))
+        if len(self._starts) > KEPT_PIECES // 4:
+            self._starts.clear()
+            starts = list({x[2] for x in plain.values() if x[2]})
+        self._starts.update(zip(starts, self._encode([f"\n{x}" for x in starts])))
+        for piece, (word, sign, start, end) in plain.items():
+            value = self._known[word] + self._signs[sign]
+            self._known[piece] = value + self._starts[start] + self._signs[end] if start else value
 
     def values(self, texts: list[str]) -> Iterator[Iterator[V]]:
         """For each text, the values of its pieces in order."""
@@ -88,7 +106,7 @@ class PieceEncoder(Generic[V]):
 
 
 def _id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)

@@ -23,7 +23,7 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def _piece_rows(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end: int) -> Iterator[pa.RecordBatch]:
     encoder = id_encoder(tokenizer)
     closing = end.to_bytes(4, "little")
-    for batch in slabs(batches):
+    for batch in slabs(batches, size=2 << 20):
         texts = pc.fill_null(batch.column("text"), "").to_pylist()
         row, piece, start, length, crc = [], [], [], [], []
         for number, found in enumerate(encoder.values(texts)):
