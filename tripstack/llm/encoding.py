@@ -21,13 +21,15 @@ V = TypeVar("V")
 # Both start with the space, to which the search can jump.
 _SAFE_CUT = re.compile(r" (?<=\S )")
 _UNSAFE_SPACE = re.compile(r" (?<=\s )")
-#: Pieces of one or two plain words: a token never joins letters with a comma, a full stop or a line end.
-_WORD = "([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)"
+#: Pieces of one or two plain words: a token never joins letters with the signs or the line end after them.
+_WORD = "([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\\[-`{-~]*)"
 _PLAIN = re.compile(rf"{_WORD}(?:\n{_WORD})?")
 #: Characters of a long text that are cut into pieces at once.
 SECTION = 1 << 20
-#: Pieces kept in a worker; beyond it the store starts anew.
-KEPT_PIECES = 400_000
+#: Pieces kept in a worker; beyond it they are put together anew from their words.
+KEPT_PIECES = 300_000
+#: Encoded words kept in a worker; beyond it only those met since the last time stay.
+KEPT_WORDS = 300_000
 
 
 def _cut(text: str) -> list[str]:
@@ -58,31 +60,39 @@ class PieceEncoder(Generic[V]):
         self._tokenizer.no_padding()
         self._value = value
         self._known: dict[str, V] = {}
-        #: Words at the start of a line, encoded with the line end before them.
-        self._starts: dict[str, V] = {}
-        self._signs = dict(zip(["", ".", ","], self._encode(["", ".", ","])))
+        #: Encoded parts of pieces, those met lately and those met before.
+        self._parts: dict[str, V] = {}
+        self._older: dict[str, V] = {}
 
     def _encode(self, texts: list[str]) -> list[V]:
-        return [self._value(x.ids) for x in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [self._value(x.ids) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_parts(self, parts: set[str]) -> None:
+        """Make sure that `_parts` holds the parts, which repeat more often than pieces."""
+        missing = parts.difference(self._parts)
+        if len(self._parts) + len(missing) > KEPT_WORDS:
+            self._older, self._parts, missing = self._parts, {}, parts
+        self._parts.update((x, self._older[x]) for x in missing if x in self._older)
+        new = [x for x in missing if x not in self._older]
+        self._parts.update(zip(new, self._encode(new)))
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces; plain ones are put together from their words, which repeat more often."""
+        """Add new pieces, put together from their parts."""
         new = pieces.difference(self._known)
         if len(self._known) + len(new) > KEPT_PIECES:
             self._known.clear()
             new = pieces
-        plain = {x: found.groups() for x in new if (found := _PLAIN.fullmatch(x)) and (found[2] or found[3])}
-        words = {x for x in new if x not in plain} | {x[0] for x in plain.values()}
-        words = list(words.difference(self._known))
-        self._known.update(zip(words, self._encode([f" {x}" for x in words])))
-        starts = list({x[2] for x in plain.values() if x[2]}.difference(self._starts))
-        if len(self._starts) > KEPT_PIECES // 4:
-            self._starts.clear()
-            starts = list({x[2] for x in plain.values() if x[2]})
-        self._starts.update(zip(starts, self._encode([f"\n{x}" for x in starts])))
+        plain = {x: found.groups("") for x in new if not x.isalpha() and (found := _PLAIN.fullmatch(x))}
+        whole = {x: f" {x}" for x in new if x not in plain}
+        parts = set(whole.values())
+        for word, sign, start, end in plain.values():
+            parts.update((f" {word}", sign, f"\n{start}" if start else "", end))
+        self._encode_parts(parts)
+        part, known = self._parts, self._known
+        known.update((x, part[word]) for x, word in whole.items())
         for piece, (word, sign, start, end) in plain.items():
-            value = self._known[word] + self._signs[sign]
-            self._known[piece] = value + self._starts[start] + self._signs[end] if start else value
+            value = part[f" {word}"] + part[sign]
+            known[piece] = value + part[f"\n{start}"] + part[end] if start else value
 
     def values(self, texts: list[str]) -> Iterator[Iterator[V]]:
         """For each text, the values of its pieces in order."""
