@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tripstack.operators import graph, models
 from tripstack.plans import graphs, jobs
 from tripstack.plans import models as model_jobs
+from tripstack.plans.environment import Environment
 
 
 def test_pagerank_matches_power_iteration(spark, odd):
@@ -119,3 +121,12 @@ def test_forecast_beats_naive_on_held_out_day(spark, sf001):
     zero_error = (merged["trips"] ** 2).mean()
     constant_error = ((merged["trips"].mean() - merged["trips"]) ** 2).mean()
     assert len(forecast) > 0 and model_error < zero_error and model_error < constant_error
+
+
+def test_stored_fare_model_scores_new_trips(spark, odd):
+    env = Environment.scratch(spark)
+    terms = {r.term: r.coefficient for r in model_jobs.fare_regression_model(spark, odd, env).collect()}
+    trips = spark.createDataFrame([(2.0, 10.0), (3.0, None)], "trip_distance double, trip_duration_minutes double")
+    got = [r.predicted_fare for r in model_jobs.predicted_fares(spark, env, trips).orderBy("trip_distance").collect()]
+    assert got[0] == pytest.approx(terms["intercept"] + 2 * terms["trip_distance"] + 10 * terms["trip_duration_minutes"])
+    assert got[1] is None

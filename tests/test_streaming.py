@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripstack.operators import changes
-from tripstack.plans import jobs, refresh, reports
+from tripstack.plans import jobs, refresh, reports, stream_jobs
 from tripstack.plans.environment import Environment
 from tripstack.schema import TRIP_COLUMNS
 from tripstack.sinks import compaction
@@ -85,6 +85,16 @@ def test_stream_dedup_keeps_first_delivery_across_batches(spark, odd, scratch_di
     assert got.select("trip_id", "landed_at").exceptAll(first).count() == 0
 
 
+def test_dedup_job_resumes_on_its_environment(spark, odd, scratch_dir):
+    e = Environment.scratch(spark)
+    cut = F.col("landed_at") <= F.lit("2026-02-01").cast("timestamp_ntz")
+    for _ in _deliver(spark, odd, scratch_dir, [cut, ~cut]):
+        stream_jobs.stream_dedup_trips(spark, scratch_dir, e)
+    stored = spark.table(e.table("bronze_nyctaxi_trips_dedup"))
+    assert stored.select("batch_id").distinct().count() == 2
+    assert stored.count() == stored.select("trip_id").distinct().count() == jobs.source_trips(spark, odd).select("trip_id").distinct().count()
+
+
 def test_stream_changes_equal_batch_apply(spark, odd, scratch_dir):
     e = Environment.scratch(spark)
     folder = os.path.join(scratch_dir, "trip_change_log.parquet")

@@ -44,9 +44,13 @@ def fare_model_terms(spark: SparkSession, model: LinearRegressionModel) -> DataF
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def score_fares(model: LinearRegressionModel, silver: DataFrame) -> DataFrame:
-    rows = VectorAssembler(inputCols=list(FARE_FEATURES), outputCol="features", handleInvalid="skip").transform(silver)
-    return model.transform(rows).drop("features").withColumnRenamed("prediction", "predicted_fare")
+def score_fares(terms: DataFrame, silver: DataFrame) -> DataFrame:
+    """Add `predicted_fare` by the model's stored terms; null where a feature is null."""
+    weights = {r["term"]: r["coefficient"] for r in terms.collect()}
+    predicted = F.lit(weights["intercept"])
+    for name in FARE_FEATURES:
+        predicted += F.col(name) * weights[name]
+    return silver.withColumn("predicted_fare", predicted)
 
 
 def tip_rows(silver: DataFrame, zones: DataFrame) -> DataFrame:

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.operators import models
 from tripstack.plans.environment import Environment
 from tripstack.plans.jobs import silver_from_source
+from tripstack.sinks.tables import replace_table
 from tripstack.sources import tables
 
+FARE_MODEL = "fare_model"
+
+
+def fare_regression_model(spark: SparkSession, source_dir: str, env: Environment | None = None) -> DataFrame:
+    """OLS fare model coefficients and r2, stored as the table `fare_model` of `env` (a fresh one if not given)."""
+    env = env or Environment.scratch(spark)
+    env.ensure_schema(spark)
+    terms = models.fare_model_terms(spark, models.fit_fare_model(silver_from_source(spark, source_dir)))
+    replace_table(spark, env, FARE_MODEL, terms, "gold", "revenue")
+    return spark.table(env.table(FARE_MODEL))
+
 
-def fare_regression_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """OLS fare model coefficients and r2; the model is saved for scoring."""
-    model = models.fit_fare_model(silver_from_source(spark, source_dir))
-    env = Environment.scratch(spark)
-    model.save(env.data_dir("fare_model", f"m_{uuid.uuid4().hex[:8]}"))
-    return models.fare_model_terms(spark, model)
+def predicted_fares(spark: SparkSession, env: Environment, silver: DataFrame) -> DataFrame:
+    """Silver trips with the fare that the environment's stored model expects."""
+    return models.score_fares(spark.table(env.table(FARE_MODEL)), silver)
 
 
 def tip_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstack.plans import refresh
 from tripstack.plans.environment import Environment
+from tripstack.sinks.tables import publish
 from tripstack.sources import tables
 from tripstack.streaming import jobs
 from tripstack.streaming.batches import BatchTable
@@ -24,12 +25,18 @@ def _env(spark: SparkSession) -> Environment:
     return env
 
 
-def stream_dedup_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First delivery of every trip, from the trip source read as a stream."""
-    env = _env(spark)
+def stream_dedup_trips(spark: SparkSession, source_dir: str, env: Environment | None = None) -> DataFrame:
+    """First delivery of every trip, from the trip source read as a stream.
+
+    Appends to the table `bronze_nyctaxi_trips_dedup` of `env`.  A later run on the
+    same environment goes on where the last one ended; without one, a fresh is made.
+    """
+    env = env or Environment.scratch(spark)
+    env.ensure_schema(spark)
     out = BatchTable(env.data_dir("bronze_nyctaxi_trips_dedup"))
     source = tables.stream_table(spark, source_dir, tables.TRIP_RECORDS)
     jobs.start_dedup(source, out, env.checkpoint_dir("bronze_nyctaxi_trips_dedup"), NOW).awaitTermination()
+    publish(spark, env, "bronze_nyctaxi_trips_dedup", out.path, "bronze", "trips", ["batch_id"])
     return out.rows(spark)
 
 
