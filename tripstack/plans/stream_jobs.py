@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstack.plans import refresh
 from tripstack.plans.environment import Environment
-from tripstack.sinks.tables import publish
+from tripstack.sinks.tables import publish, replace_table
 from tripstack.sources import tables
 from tripstack.streaming import jobs
 from tripstack.streaming.batches import BatchTable
@@ -41,13 +41,14 @@ def stream_dedup_trips(spark: SparkSession, source_dir: str, env: Environment |
 
 
 def stream_apply_trip_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current trips after applying the change feed as micro-batch upserts."""
+    """Current trips after applying the change feed as micro-batch upserts, stored as the table `current_trips`."""
     env = _env(spark)
     out = BatchTable(env.data_dir("trip_changes_applied"))
     log = tables.stream_table(spark, source_dir, tables.TRIP_CHANGE_LOG)
     jobs.start_change_feed(log, out, env.checkpoint_dir("trip_changes_applied"), NOW).awaitTermination()
     start = tables.read_table(spark, source_dir, tables.TRIP_RECORDS)
-    return jobs.current_trips(spark, start, out)
+    replace_table(spark, env, "current_trips", jobs.current_trips(spark, start, out), "silver", "trips")
+    return spark.table(env.table("current_trips"))
 
 
 def stream_append_only_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
