@@ -14,36 +14,65 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A candidate is a run of at least 16 characters of keys, hashes and base-64 text that holds a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]{0,256}[0-9])[A-Za-z0-9+/_\-]{16,}"
+_MARK, _START = "\x01", "\x02"
 #: Characters of context kept on either side.
 CONTEXT = 48
 #: Words after which a secret often stands, and words that often name something harmless.
-SECRET_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|auth|bearer|credential|private)"
+SECRET_WORDS = r"(?i)(token|secret|pass(?:w|phrase|code|e?(?![a-z]))|pwd|key(?!board|word|note)|kennwort|contrase|auth|bearer|credential|private)"
 HARMLESS_WORDS = r"(?i)(commit|revision|sha-?1|sha-?256|md5|checksum|digest|uuid|build|order|card|isbn|invoice|version)"
 FEATURES = [
     "length", "digit_share", "upper_share", "kind_changes", "vowel_changes", "dictionary_share",
     "slashes", "in_path", "assigned", "quoted", "secret_word", "harmless_word", "words_around",
 ]
-_MARK = "\x01"
+_NAME = r"[\p{L}\p{N}_\-]"
+#: A name that holds a secret word, and what leads from it to its value: a sign, or a space if the value has a digit.
+NAMED = (
+    rf"(?i)(?<!{_NAME})(?={_NAME}*?{SECRET_WORDS}){_NAME}*+"
+    r"(?:[\"'`\])}]*+\s*+(?:[=:]+>?|[>(]|is\b)\s*+(?:(?:bearer|basic)\s++)?[\"'`]*+|\s++(?=\S*[0-9]))"
+)
+_KEY = r"[A-Za-z0-9+/_\-]"
+#: Beginnings by which issuers mark their keys.
+KEY_PREFIXES = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|xox[a-z]-|[sprw]k[_\-]|whsec_|npm_|hf_|ya29|eyJ)"
+#: What may be a secret, in a text with _START before the value of every such name.
+CANDIDATE = "|".join([
+    # The whole of a quoted value; one of several words only if no key stands among them.
+    *(rf"(?<={q}{_START})(?:[^{q}\s{_START}]++|(?![^{q}\r\n]*?{_KEY}{{16}})[^{q}\r\n{_START}]++)(?={q})" for q in "\"'"),
+    # Any other value, up to a space, a quote, a tag, the next name or the end of the sentence.
+    rf"(?<={_START})(?:(?![,;&][\w.\-]*+[=:]|[.,;:)\]}}](?:\s|$))[^\s\"'`<>{_START}])++",
+    # Wherever they stand: runs of 16 or more characters of keys, hashes and base-64 text that hold a digit, and known keys.
+    rf"(?<!{_KEY})(?=[A-Za-z+/_\-]*+[0-9]){_KEY}{{16,}}",
+    rf"(?<![A-Za-z0-9]){KEY_PREFIXES}{_KEY}{{8,}}",
+])
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `number`, `candidate`, `before` and `after` for every candidate in the whole texts."""
-    marked = F.regexp_replace(F.translate("text", _MARK, " "), CANDIDATE, f"{_MARK}$0{_MARK}")
+    """`doc_id`, `number`, `candidate`, `before` and `after` for every candidate in the whole texts.
+
+    A candidate is the value, of any length and form, that follows a name such as
+    `password=` or `api_key:`, a key with a known beginning, or any other run of at
+    least 16 characters of keys, hashes and base-64 text that holds a digit.
+    """
+    named = F.regexp_replace(F.translate("text", _MARK + _START, "  "), NAMED, f"$0{_START}")
+    marked = F.translate(F.regexp_replace(named, CANDIDATE, f"{_MARK}$0{_MARK}"), _START, "")
     parts = docs.select("doc_id", F.split(marked, _MARK).alias("parts")).where(F.size("parts") > 1)
     found = F.transform(
         F.sequence(F.lit(1), F.size("parts") - 1, F.lit(2)),
         lambda i: F.struct(
             ((i + 1) / 2).cast("int").alias("number"),
             F.get("parts", i).alias("candidate"),
-            F.right(F.get("parts", i - 1), F.lit(CONTEXT)).alias("before"),
+            # The name of a value can be a candidate itself, so the context reaches over the previous one.
+            F.right(F.concat(*[F.right(F.coalesce(F.get("parts", i - back), F.lit("")), F.lit(CONTEXT)) for back in (3, 2, 1)]), F.lit(CONTEXT)).alias("before"),
             F.left(F.coalesce(F.get("parts", i + 1), F.lit("")), F.lit(CONTEXT)).alias("after"),
         ),
     )
     return parts.select("doc_id", F.inline(found))
 
 
+def last_words(before: Column) -> Column:
+    """The last two or three words before a candidate."""
+    return F.regexp_extract(before, r"((?:\S+\s+){0,2}\S*\s*)$", 1)
+
+
 def _share(part: Column, whole: Column) -> Column:
     return part / F.greatest(whole, F.lit(1))
 
@@ -54,7 +83,6 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     count = lambda of, pattern: F.regexp_count(of, F.lit(pattern)).cast("double")
     length = F.length(text).cast("double")
     known = "|".join(map(re.escape, sorted(dictionary, key=lambda x: (-len(x), x)))) or r"(?!)"
-    last_words = F.regexp_extract(before, r"((?:\S+\s+){0,2}\S*\s*)$", 1)
     return found.withColumns({
         "length": length,
         "digit_share": _share(count(text, "[0-9]"), length),
@@ -66,8 +94,8 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "in_path": (before.rlike(r"[./\\:][\w.\-]*$") & ~before.rlike(r"[=:]\s*[\"']?$")).cast("double") + after.rlike(r"^(\.[a-z]{1,5}\b|/)").cast("double"),
         "assigned": before.rlike(r"[=:]\s*[\"']?$").cast("double"),
         "quoted": before.rlike("[\"']$").cast("double"),
-        "secret_word": last_words.rlike(SECRET_WORDS).cast("double"),
-        "harmless_word": last_words.rlike(HARMLESS_WORDS).cast("double"),
+        "secret_word": last_words(before).rlike(SECRET_WORDS).cast("double"),
+        "harmless_word": last_words(before).rlike(HARMLESS_WORDS).cast("double"),
         "words_around": count(before, r"\p{L}{3,}") + count(after, r"\p{L}{3,}"),
     })
 
