@@ -18,10 +18,11 @@ from tripstack.plans.environment import shared_root
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no letter, or a score under one half."""
-    network = language.train(docs.where(~queries.held_out()))
-    known = language.identify(docs, network).where("lang_pred <> 'und' and score >= 0.5").select(F.col("doc_id").alias("_known"))
-    return docs.join(known, docs["doc_id"] == known["_known"], "left_semi")
+    """Drop documents without a recognisable language: no letter, or a score under one half.
+
+    Documents without an id are judged like all others.
+    """
+    return language.recognised(docs, language.train(docs.where(~queries.held_out())))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -174,3 +174,23 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """
     marked = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
     return marked.mapInArrow(partial(_language_rows, network=network), "doc_id long, lang_pred string, score double")
+
+
+def _recognised_rows(batches: Iterator[pa.RecordBatch], network: ByteNetwork, least: float) -> Iterator[pa.RecordBatch]:
+    for batch in slabs(batches, size=1 << 18):
+        windows, row, lengths = text_windows(*text_buffer(batch.column("text")))
+        weighed = np.zeros((len(batch), len(network.languages)))
+        np.add.at(weighed, row, network.probabilities(windows) * lengths[:, None])
+        score = weighed.max(axis=1) / np.maximum(weighed.sum(axis=1), 1e-9)
+        yield batch.filter(pa.array(score >= least))
+
+
+def recognised(docs: DataFrame, network: ByteNetwork | None, least: float = 0.5) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose language has a score of `least` or more.
+
+    Texts that are null or without a letter are dropped.  If there is no network, none is kept.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    if network is None:
+        return docs.limit(0)
+    return lettered.mapInArrow(partial(_recognised_rows, network=network, least=least), docs.schema)
