@@ -18,7 +18,7 @@ from tripstack.plans.environment import shared_root
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no letter, or a score under one half.
+    """Drop documents in no recognisable language, and keep those in several.
 
     Documents without an id are judged like all others.
     """

@@ -176,19 +176,26 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     return marked.mapInArrow(partial(_language_rows, network=network), "doc_id long, lang_pred string, score double")
 
 
+def certainty(texts: pa.Array, network: ByteNetwork) -> np.ndarray:
+    """How sure the network is of each text's windows, each of its own language: the mean by length."""
+    windows, row, lengths = text_windows(*text_buffer(texts))
+    best = network.probabilities(windows).max(axis=1)
+    return np.bincount(row, best * lengths, len(texts)) / np.maximum(np.bincount(row, lengths, len(texts)), 1)
+
+
 def _recognised_rows(batches: Iterator[pa.RecordBatch], network: ByteNetwork, least: float) -> Iterator[pa.RecordBatch]:
     for batch in slabs(batches, size=1 << 18):
-        windows, row, lengths = text_windows(*text_buffer(batch.column("text")))
-        weighed = np.zeros((len(batch), len(network.languages)))
-        np.add.at(weighed, row, network.probabilities(windows) * lengths[:, None])
-        score = weighed.max(axis=1) / np.maximum(weighed.sum(axis=1), 1e-9)
-        yield batch.filter(pa.array(score >= least))
+        sizes = np.diff(text_buffer(batch.column("text"))[1])
+        yield batch.filter(pa.array((sizes < 2 * WINDOW) | (certainty(batch.column("text"), network) >= least)))
 
 
 def recognised(docs: DataFrame, network: ByteNetwork | None, least: float = 0.5) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose language has a score of `least` or more.
+    """The rows of `docs`, with all their columns, whose text is in recognisable languages.
 
-    Texts that are null or without a letter are dropped.  If there is no network, none is kept.
+    Texts that are null or without a letter are dropped, and so are those of two windows
+    or more of which the network is on average less sure than `least`.  Each window counts
+    with its own best language, so a text may have several.  Shorter texts say too little
+    to be dropped by.  If there is no network, none is kept.
     """
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     if network is None:
