@@ -20,7 +20,8 @@ from tripstack.plans.environment import shared_root
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents in no recognisable language, and keep those in several.
 
-    Documents without an id are judged like all others.
+    Documents without an id are judged like all others.  If no document has a language
+    to learn from, all with a letter are kept.
     """
     return language.recognised(docs, language.train(docs.where(~queries.held_out())))
 

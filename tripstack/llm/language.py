@@ -195,9 +195,9 @@ def recognised(docs: DataFrame, network: ByteNetwork | None, least: float = 0.5)
     Texts that are null or without a letter are dropped, and so are those of two windows
     or more of which the network is on average less sure than `least`.  Each window counts
     with its own best language, so a text may have several.  Shorter texts say too little
-    to be dropped by.  If there is no network, none is kept.
+    to be dropped by.  If there is no network, every text with a letter is kept.
     """
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     if network is None:
-        return docs.limit(0)
+        return lettered
     return lettered.mapInArrow(partial(_recognised_rows, network=network, least=least), docs.schema)
