@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tripstack.llm.arrays import slabs
 from tripstack.llm.encoding import id_encoder
 
-#: Documents whose pieces are packed together; each group wastes about one sequence.
-GROUP_DOCS = 4096
+#: Bytes of text whose pieces are packed together, over a thousand sequences of 2048 tokens; each group wastes about one.
+GROUP_BYTES = 10 << 20
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -130,9 +130,10 @@ def _pack_group(bucket: int, table: pa.Table, capacity: int) -> pa.Table:
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0) -> DataFrame:
     """All documents packed into few sequences of at most `capacity` tokens, by best-two-fit.
 
-    Documents are dealt by a hash into groups of about `GROUP_DOCS`, and each group
-    is packed by itself.  A group's task holds lengths and checksums, not tokens, and
-    its pieces fill thousands of sequences, so little room is lost where groups end.
+    Documents are dealt by a hash into groups of about `GROUP_BYTES` of text, however
+    short they are, and each group is packed by itself.  A group's task holds lengths
+    and checksums, not tokens, and its pieces fill many sequences, so little room is
+    lost where groups end.
 
     Takes `doc_id` and `text`, ignoring other columns.  Returns a row per piece:
     the columns of `token_pieces`, `sequence_id` and `offset`, the piece's place in
@@ -141,7 +142,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0) ->
     A null or empty text is a document of one token, `end`.  Repeated rows are packed
     once each.  An empty table gives no rows.
     """
-    groups = -(-max(1, docs.count()) // GROUP_DOCS)
+    # The closing token of each document counts as four bytes, about what a token stands for.
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 4)).first()[0]
+    groups = -(-(size or 1) // GROUP_BYTES)
     pieces = token_pieces(docs, tokenizer, capacity, end).withColumn("bucket", F.pmod(F.xxhash64("doc_id", "ids_crc32"), F.lit(groups)))
 
     def packed(key: tuple, table: pa.Table) -> pa.Table:
