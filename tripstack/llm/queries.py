@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstack.llm import embeddings, language, lines, mixing, packing, simhash, substrings, tokens, winnowing
+from tripstack.llm import embeddings, language, lines, mixing, packing, simhash, substrings, tokens, vector_codes, winnowing
 
 #: Weights given to the sources in turn.
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
@@ -73,3 +73,8 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _documents(spark, source_dir)
     found = language.identify(docs, language.train(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vector: its code of four codebook entries, and what the code loses."""
+    return vector_codes.compress(spark.read.parquet(f"{source_dir}/embeddings.parquet"), parts=4, size=256, rounds=4)
