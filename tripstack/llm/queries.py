@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstack.llm import embeddings, language, lines, mixing, packing, simhash, substrings, tokens, vector_codes, winnowing
+from tripstack.llm import embeddings, language, lines, mixing, packing, simhash, substrings, tokens, toxicity, vector_codes, winnowing
 
 #: Weights given to the sources in turn.
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
@@ -78,3 +78,12 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per vector: its code of four codebook entries, and what the code loses."""
     return vector_codes.compress(spark.read.parquet(f"{source_dir}/embeddings.parquet"), parts=4, size=256, rounds=4)
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how likely its text is toxic, learned from four fifths of the labels, and whether it was held out."""
+    docs = _documents(spark, source_dir)
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~apart)
+    found = toxicity.score(docs, toxicity.train(docs, labels))
+    return found.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
