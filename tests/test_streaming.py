@@ -66,7 +66,8 @@ def test_rule_metrics_total_over_batches(spark, odd, env, scratch_dir):
     from tripstack.operators.quality import TRIP_RULES
     from tripstack.streaming.metrics import rule_totals
 
-    got = {r.rule: (r.passed, r.failed) for r in rule_totals(spark, env.data_dir("silver_rule_metrics"), TRIP_RULES).collect()}
+    counts = hops.TripTables.in_use(spark, env).stored(spark, hops.METRICS)
+    got = {r.rule: (r.passed, r.failed) for r in rule_totals(spark, counts, TRIP_RULES).collect()}
     want = {r.rule: (r.passed, r.failed) for r in jobs.expectation_report(spark, odd).filter("table_name = 'silver_nyctaxi_trips'").collect()}
     assert got == want
 

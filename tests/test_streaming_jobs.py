@@ -103,7 +103,7 @@ def test_catalog_table_source_and_fallback(spark, sf0001, scratch_dir):
     spark.read.parquet(os.path.join(sf0001, "trip_records.parquet")).write.parquet(path)
     spark.sql(f"CREATE TABLE trip_source_{os.path.basename(scratch_dir).replace('-', '_')} USING parquet LOCATION '{path}'")
     name = f"trip_source_{os.path.basename(scratch_dir).replace('-', '_')}"
-    stream, version = refresh.source_or_landing(spark, sf0001, scratch_dir, table_name=name)
+    stream, version, _ = refresh.source_or_landing(spark, sf0001, scratch_dir, table_name=name)
     assert version == "table" and stream.isStreaming
-    stream, version = refresh.source_or_landing(spark, sf0001, scratch_dir, table_name="no_such_trip_table")
+    stream, version, _ = refresh.source_or_landing(spark, sf0001, scratch_dir, table_name="no_such_trip_table")
     assert version == "landing" and stream.isStreaming

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstack.functions import exact, round_half_up, rounded_mean, rounded_sum, trip_date
-from tripstack.operators.summaries import partial_sums, revenue_by_keys
+from tripstack.operators.summaries import merged_mean, merged_sum, partial_sums, revenue_by_keys
 
 ROUTE = ("pickup_zip", "dropoff_zip")
 
@@ -195,6 +195,6 @@ def revenue_by_borough(silver: DataFrame, zones: DataFrame) -> DataFrame:
     joined = pieces.join(lookup, "pickup_zip", "left")
     return joined.groupBy("trip_date", "borough").agg(
         F.sum("trips").alias("total_trips"),
-        F.when(F.bool_or("distance_nan"), float("nan")).otherwise(round_half_up(F.try_divide(F.sum("distance_sum"), F.sum("distance_n")))).alias("avg_distance_miles"),
-        F.when(F.bool_or("fare_nan"), float("nan")).otherwise(round_half_up(F.sum("fare_sum"))).alias("total_fare_revenue"),
+        merged_mean("distance").alias("avg_distance_miles"),
+        merged_sum("fare").alias("total_fare_revenue"),
     )

@@ -8,7 +8,7 @@ is combined inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstack.functions import exact, round_half_up, rounded_mean, rounded_sum, trip_date
@@ -70,17 +70,43 @@ def revenue_by_keys(silver: DataFrame, keys: list[str], trips: str = "trips") ->
     )
 
 
+def _pieces(column: str, name: str) -> list[Column]:
+    return [
+        F.sum(exact(column)).alias(f"{name}_sum"),
+        F.count(column).alias(f"{name}_n"),
+        F.bool_or(F.isnan(column)).alias(f"{name}_nan"),
+    ]
+
+
 def partial_sums(silver: DataFrame, keys: list[str]) -> DataFrame:
-    """Re-aggregatable pieces per key: trips, exact distance sum/count, exact fare sum.
+    """Re-aggregatable pieces per key: trips, and exact sums, counts and NaN flags of distance, fare and duration.
 
-    Rolling these up again (by a coarser key, or after a join to a lookup)
-    gives exact results without touching the rows a second time.
+    Rolling these up again (by a coarser key, over batches, or after a join to a
+    lookup) gives exact results without touching the rows a second time.
     """
-    return silver.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum(exact("trip_distance")).alias("distance_sum"),
-        F.count("trip_distance").alias("distance_n"),
-        F.bool_or(F.isnan("trip_distance")).alias("distance_nan"),
-        F.bool_or(F.isnan("fare_amount")).alias("fare_nan"),
-        F.sum(exact("fare_amount")).alias("fare_sum"),
+    pieces = _pieces("trip_distance", "distance") + _pieces("fare_amount", "fare") + _pieces("trip_duration_minutes", "duration")
+    return silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"), *pieces)
+
+
+def merged_sum(name: str) -> Column:
+    """Aggregate over `partial_sums` rows: the rounded sum; NaN if any value was."""
+    return F.when(F.bool_or(f"{name}_nan"), float("nan")).otherwise(round_half_up(F.sum(f"{name}_sum")))
+
+
+def merged_mean(name: str) -> Column:
+    """Aggregate over `partial_sums` rows: the rounded mean; NaN if any value was."""
+    return F.when(F.bool_or(f"{name}_nan"), float("nan")).otherwise(round_half_up(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n"))))
+
+
+def merged_revenue(pieces: DataFrame) -> DataFrame:
+    """`revenue_by_day_zip` from the pieces of any number of batches."""
+    return pieces.groupBy("trip_date", "pickup_zip").agg(
+        F.sum("trips").alias("total_trips"), merged_mean("distance").alias("avg_distance_miles"), merged_sum("fare").alias("total_fare_revenue")
+    )
+
+
+def merged_daily_summary(pieces: DataFrame) -> DataFrame:
+    """`daily_trip_summary` from the pieces of any number of batches."""
+    return pieces.groupBy("trip_date").agg(
+        F.sum("trips").alias("total_trips"), merged_mean("duration").alias("avg_duration_minutes"), merged_sum("fare").alias("total_fare_revenue")
     )

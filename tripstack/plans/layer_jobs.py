@@ -18,7 +18,7 @@ from tripstack.plans.jobs import silver_from_source
 from tripstack.schema import TRIP_COLUMNS
 from tripstack.sinks.tables import replace_table
 from tripstack.streaming import hops
-from tripstack.streaming.metrics import rule_totals
+from tripstack.streaming.metrics import METRICS, rule_totals
 
 
 def _stored(spark: SparkSession, env: Environment, name: str) -> DataFrame:
@@ -84,8 +84,8 @@ def stream_expectation_metrics(spark: SparkSession, source_dir: str) -> DataFram
     """Rule pass and fail totals summed over the silver stream's micro-batches."""
     env = Environment.scratch(spark)
     env.ensure_schema(spark)
-    refresh.run_trip_hops(spark, env, refresh.trip_source(spark, source_dir))
-    return rule_totals(spark, env.data_dir("silver_rule_metrics"), TRIP_RULES)
+    trips = refresh.run_trip_hops(spark, env, refresh.trip_source(spark, source_dir))
+    return rule_totals(spark, trips.stored(spark, METRICS), TRIP_RULES)
 
 
 def bronze_from_source_or_landing(spark: SparkSession, source_dir: str, landing_folder: str) -> DataFrame:
@@ -93,8 +93,8 @@ def bronze_from_source_or_landing(spark: SparkSession, source_dir: str, landing_
     the table cannot be read; returns the stored bronze rows."""
     env = Environment.scratch(spark)
     env.ensure_schema(spark)
-    source, origin = refresh.source_or_landing(spark, source_dir, landing_folder)
-    refresh.run_trip_hops(spark, env, source, origin=origin)
+    source, origin, store = refresh.source_or_landing(spark, source_dir, landing_folder)
+    refresh.run_trip_hops(spark, env, source, origin, store)
     return _stored(spark, env, hops.BRONZE).select(*TRIP_COLUMNS, "_ingested_at")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstack.plans.environment import Environment
 from tripstack.plans.layers import TABLE_COMMENTS
+from tripstack.sinks import versions
 
 
 def table_exists(spark: SparkSession, env: Environment, name: str) -> bool:
@@ -22,28 +23,44 @@ def table_exists(spark: SparkSession, env: Environment, name: str) -> bool:
 
 
 def publish(
-    spark: SparkSession, env: Environment, name: str, location: str, layer: str, domain: str, partition_by: Sequence[str] = ()
+    spark: SparkSession, env: Environment, name: str, location: str, layer: str, domain: str, partition_by: Sequence[str] = (), query: str | None = None
 ) -> None:
-    """Point the catalog entry at `location`, creating it if new."""
+    """Point the catalog entry at `location`, creating it if new; `query` selects the rows if not all there belong to the table."""
     comment = TABLE_COMMENTS.get(name, name).replace("'", "''")
     properties = {"quality": layer, "domain": domain, "location": location, "partitioned_by": ",".join(partition_by)}
     listed = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
-    spark.sql(f"CREATE OR REPLACE VIEW {env.table(name)} COMMENT '{comment}' TBLPROPERTIES ({listed}) AS SELECT * FROM parquet.`{location}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {env.table(name)} COMMENT '{comment}' TBLPROPERTIES ({listed}) AS {query or f'SELECT * FROM parquet.`{location}`'}")
 
 
 def replace_table(
-    spark: SparkSession, env: Environment, name: str, df: DataFrame, layer: str, domain: str, partition_by: Sequence[str] = ()
+    spark: SparkSession, env: Environment, name: str, df: DataFrame, layer: str, domain: str, partition_by: Sequence[str] = (),
+    at: float | None = None, rows_per_file: int = 0,
 ) -> str:
-    """Write `df` to a new folder, then point the table to it; returns the folder."""
-    location = write_version(env, name, df, partition_by)
-    publish(spark, env, name, location, layer, domain, partition_by)
+    """Write `df` to a new folder, then point the table to it; returns the folder.
+
+    The old folder stays for readers that still use it, until `versions.remove_expired`
+    takes it.  `at` is the time of the replacement, by default now.
+    """
+    location = write_version(env, name, df, partition_by, at, rows_per_file)
+    replace_location(spark, env, name, location, layer, domain, partition_by, at)
     return location
 
 
-def write_version(env: Environment, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+def replace_location(
+    spark: SparkSession, env: Environment, name: str, location: str, layer: str, domain: str, partition_by: Sequence[str] = (), at: float | None = None
+) -> None:
+    """Point the table to a folder written before, and let its old one expire."""
+    old = table_location(spark, env, name) if table_exists(spark, env, name) else None
+    publish(spark, env, name, location, layer, domain, partition_by)
+    if old:
+        versions.superseded(old, at)
+
+
+def write_version(env: Environment, name: str, df: DataFrame, partition_by: Sequence[str] = (), at: float | None = None, rows_per_file: int = 0) -> str:
     """Write `df` to a new folder of the table without pointing the table to it."""
     location = env.data_dir(name, f"v_{uuid.uuid4().hex[:12]}")
-    df.write.mode("errorifexists").parquet(location, partitionBy=list(partition_by) or None)
+    versions.written(location, at)
+    df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(location, partitionBy=list(partition_by) or None)
     return location
 
 

@@ -2,7 +2,7 @@
 
 Landing files carry a header line and comma-separated fields, some quoted.
 Lines are handled as rows `(file_name, line_no, line)`: read from a folder
-(one file per task, split into numbered lines) or given as a table.  Parsing
+(in blocks, so that one large file is read by many tasks) or given as a table.  Parsing
 is plain column expressions (regular expressions, array functions and
 `try_cast`), so it runs in the JVM and scales with the number of lines.
 """
@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstack.schema import CSV_COLUMN_TYPES, CSV_HEADER_COLUMNS, CSV_TO_SOURCE_NAMES
+from tripstack.sources.tables import BYTES_PER_BATCH
 
 # A field (quoted with "" escapes, or unquoted) followed by its comma.  \G
 # anchors each field at the end of the previous one and the possessive
@@ -32,31 +33,41 @@ def strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
-def lines_from_folder(spark: SparkSession, folder: str, stream: bool = False, header: bool = False) -> DataFrame:
-    """Numbered lines of every CSV file under `folder` (batch or stream).
+def raw_lines(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """The lines of every CSV file under `folder` (batch or stream), each with its file and the block that it starts in.
 
-    Each file is read whole by one task and split on newlines; `file_name` is
-    the path relative to `folder`.  Landing files are small chunks, so a file
-    fits in a task.  With `header`, each line also carries its file's first
-    line (carriage return removed), taken from the same file row, so no join
-    is needed and the reader also works on a stream.
+    Large files are split into blocks that are read by different tasks.  `file_name`
+    is the path relative to `folder`.  `numbered_lines` puts the lines in order.
     """
-    reader = spark.readStream if stream else spark.read
-    files = (
-        reader.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .load(folder)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
+    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH) if stream else spark.read
+    files = reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(folder)
     prefix = re.sub(URI_PREFIX, "", folder).rstrip("/") + "/"
-    rel = F.regexp_replace(F.regexp_replace("path", URI_PREFIX, ""), "^" + _regex_quote(prefix), "")
-    lines = F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)
-    extra = [strip_cr(F.get(lines, 0)).alias("header")] if header else []
-    return files.select(rel.alias("file_name"), *extra, F.posexplode(lines).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", *(["header"] if header else [])
+    name = F.regexp_replace(F.regexp_replace("_metadata.file_path", URI_PREFIX, ""), "^" + _regex_quote(prefix), "")
+    return files.select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
+def numbered_lines(raw: DataFrame) -> DataFrame:
+    """`raw_lines` with their line numbers and their file's header (line 1, carriage return removed).
+
+    A task meets the lines of a block in order, so a line's place in its block follows
+    from a running number, and the lines before the block from a sum over the file's
+    earlier blocks.  Only one row per block is shuffled; the lines stay where they are.
+    """
+    rows = raw.withColumn("row", F.monotonically_increasing_id())
+    blocks = rows.groupBy("file_name", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"), F.min_by("line", "row").alias("head"))
+    earlier = Window.partitionBy("file_name").orderBy("block")
+    places = blocks.select(
+        "file_name", "block", "first",
+        F.coalesce(F.sum("lines").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        strip_cr(F.first("head").over(earlier)).alias("header"),
     )
+    number = (F.col("row") - F.col("first") + F.col("before") + 1).cast("int")
+    return rows.join(places, ["file_name", "block"]).select("file_name", number.alias("line_no"), "line", "header")
+
+
+def lines_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered lines, with their headers, of every CSV file under `folder`."""
+    return numbered_lines(raw_lines(spark, folder))
 
 
 def _regex_quote(s: str) -> str:
@@ -196,8 +207,16 @@ def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """The landing folder through Spark's CSV reader: header row, inferred types.
 
     Inference costs an extra pass over the files and reads zero-padded zips
-    as numbers; `parse_lines` is the schema-enforced alternative.
+    as numbers; `parse_lines` is the schema-enforced alternative.  The reader takes
+    columns by place, so files whose headers differ in more than columns missing at
+    the end are an error.
     """
+    rows = raw_lines(spark, folder).where("block = 0").withColumn("row", F.monotonically_increasing_id())
+    heads = rows.groupBy("file_name").agg(strip_cr(F.min_by("line", "row")).alias("header")).select("header").distinct().collect()
+    headers = sorted((r.header.split(",") for r in heads), key=len)
+    for shorter, longer in zip(headers, headers[1:]):
+        if longer[: len(shorter)] != shorter:
+            raise ValueError(f"landing files name their columns differently: {','.join(shorter)} and {','.join(longer)}")
     return (
         spark.read.option("header", True)
         .option("inferSchema", True)

@@ -16,6 +16,8 @@ TRIP_CHANGE_LOG = "trip_change_log"
 TRIP_CSV_LINES = "trip_csv_lines"
 VENDOR_MASTER = "vendor_master"
 ZIP_ZONES = "zip_zones"
+#: Bytes of source files that a stream takes in one batch; a batch holds one file at least.
+BYTES_PER_BATCH = 256 << 30
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -27,10 +29,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, source_dir: str, name: str, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
     """A source table as an append-only stream: existing files, then new ones.
 
-    Each new file is one delivery; files are picked up in arrival order.  A
+    Each new file is one delivery; files are picked up in arrival order, about
+    `batch_bytes` at a time, so a first run over a large table takes many batches.  A
     file stream needs a directory.  When the table is a single Parquet file,
     the stream watches its directory with a glob that matches that file only;
     when it is a folder, every Parquet file added to it is a new delivery.
@@ -38,9 +41,7 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
     path = table_path(source_dir, name)
     folder = not _is_single_file(spark, path)
     schema = spark.read.option("recursiveFileLookup", folder).parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if folder:
         return reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(path)
     parent, _, base = path.rstrip("/").rpartition("/")
@@ -60,4 +61,4 @@ def stream_catalog_table(spark: SparkSession, table_name: str) -> DataFrame:
     missing or unreadable, which is what the CSV fallback catches.  Formats that
     record changes skip the commits that update or delete rows.
     """
-    return spark.readStream.option("skipChangeCommits", True).table(table_name)
+    return spark.readStream.option("skipChangeCommits", True).option("maxBytesPerTrigger", BYTES_PER_BATCH).table(table_name)

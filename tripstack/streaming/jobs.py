@@ -140,10 +140,10 @@ def start_landing_ingest(
     spark: SparkSession, folder: str, accepted: BatchTable, rejected: BatchTable, checkpoint: str, trigger: dict
 ):
     """Parse each new CSV file once: accepted rows and quarantined lines per batch."""
-    stream = landing.lines_from_folder(spark, folder, stream=True, header=True)
+    stream = landing.raw_lines(spark, folder, stream=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = landing.parse_lines(batch).persist()
+        parsed = landing.parse_lines(landing.numbered_lines(batch)).persist()
         accepted.write(landing.accepted_rows(parsed), batch_id)
         rejected.write(landing.quarantined_rows(parsed), batch_id)
         parsed.unpersist()

@@ -1,7 +1,7 @@
 """Rule counts of stored batches, each written with its batch.
 
-A batch that is repeated writes its counts again in the same place, so totals
-hold over any number of batches, restarts and crashes.
+Counts are a part of the batch that they describe, and are replaced with it, so
+totals hold over any number of batches, restarts and crashes.
 """
 
 from __future__ import annotations
@@ -16,19 +16,19 @@ from tripstack.operators.quality import Rule, expectation_counts
 METRICS = "silver_rule_metrics"
 
 
-def write_counts(rows: DataFrame, rules: Sequence[Rule], table: str, path: str) -> None:
-    """Count the rows that pass and fail each rule, and store the counts at `path`."""
-    expectation_counts(rows, rules).select(F.lit(table).alias("table_name"), "*").coalesce(1).write.mode("overwrite").parquet(path)
+def rule_counts(rows: DataFrame, rules: Sequence[Rule], table: str) -> DataFrame:
+    """The rows of `table` that pass and fail each rule."""
+    return expectation_counts(rows, rules).select(F.lit(table).alias("table_name"), "*").coalesce(1)
 
 
-def stored_counts(spark: SparkSession, path: str) -> DataFrame:
-    """(table_name, rule, action, passed, failed) over all stored batches."""
-    return spark.read.parquet(path).groupBy("table_name", "rule", "action").agg(
+def summed_counts(counts: DataFrame) -> DataFrame:
+    """(table_name, rule, action, passed, failed) over the counts of all batches."""
+    return counts.groupBy("table_name", "rule", "action").agg(
         F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed")
     )
 
 
-def rule_totals(spark: SparkSession, path: str, rules: Sequence[Rule]) -> DataFrame:
-    """Totals of the given rules, in their order."""
+def rule_totals(spark: SparkSession, counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Totals of the given rules over all batches, in their order."""
     order = spark.createDataFrame([(r.name, i) for i, r in enumerate(rules)], "rule string, pos int")
-    return stored_counts(spark, path).join(order, "rule").orderBy("pos").select("rule", "action", "passed", "failed")
+    return summed_counts(counts).join(order, "rule").orderBy("pos").select("rule", "action", "passed", "failed")
