@@ -137,7 +137,9 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     rows += [(200, rows[3][1], 1, "x"), (201, [2 * x for x in rows[3][1]], 1, "x"), (202, rows[3][1], None, "x"), (203, None, 1, "x")]
     rows += [(204, [0.0] * 24, 1, "x"), (205, [0.0] * 24, 1, "x"), (206, [float("nan")] * 24, 1, "x"), (207, [None] * 24, 1, "x"), (208, [], 1, "x"), (209, [1.0], 1, "x"), (210, [3.0], 1, "x")]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, node string")
-    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embeddings.near_vectors(frame).collect()}
+    nameless = spark.createDataFrame([(None, rows[3][1], 1, "x")] * 2, frame.schema)
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embeddings.near_vectors(frame.union(nameless)).collect()}
+    assert found.pop(None) == (0, None, True)
 
     def cosine(a, b):
         if not a or not b or len(a) != len(b) or None in a or None in b:

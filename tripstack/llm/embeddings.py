@@ -109,10 +109,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     enough (say, cluster numbers) for large tables.
 
     Vectors that are null, empty, zero or hold a null or non-finite component have no
-    link, nor have rows with a null label, or vectors of different lengths.  Repeated
+    link, nor have rows with a null label or `vec_id`, or vectors of different lengths.  Repeated
     rows are linked to each other.  An empty table gives no rows.
     """
-    rows = vectors.select("vec_id", "embedding", "label").where("label is not null and embedding is not null")
+    rows = vectors.select("vec_id", "embedding", "label").where("label is not null and embedding is not null and vec_id is not null")
     hashed = rows.select("vec_id", F.struct("label", F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding").alias("h2")).alias("same"), "label", "embedding")
     classes = hashed.groupBy("same").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.min("label").alias("label"), F.first("embedding").alias("embedding"))
     kind = dict(vectors.dtypes)
@@ -132,7 +132,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "_member")
     named = coded.select("same", "node", "copies").join(links, F.col("node") == F.col("_linked"), "left").join(roots, F.col("node") == F.col("_member"), "left")
     named = named.select(F.col("same").alias("_same"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id"))
-    keyed = vectors.select("vec_id", F.when(F.col("label").isNotNull() & F.col("embedding").isNotNull(), F.struct("label", F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding").alias("h2"))).alias("same"))
+    keyed = vectors.select("vec_id", F.when(F.col("label").isNotNull() & F.col("embedding").isNotNull() & F.col("vec_id").isNotNull(), F.struct("label", F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding").alias("h2"))).alias("same"))
     out = keyed.join(named, keyed["same"] == named["_same"], "left")
     component = F.coalesce("component_id", "vec_id")
-    return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
