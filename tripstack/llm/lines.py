@@ -63,10 +63,12 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, counts: bool = Fals
     lines stay, and lines are compared without white space at their ends.
 
     Takes `doc_id`, `text` and `source` and returns all columns with the shortened
-    `text`; with `counts` also `n_lines` and `n_removed`.  A null source is no site.
+    `text`; with `counts` also `n_lines` and `n_removed`, in place of columns of these names.  A null source is no site.
     A null text stays null.  A row with a null `doc_id` counts for the spread but is
     not changed.  Rows that repeat a `doc_id` are taken for copies of one document.
     """
+    if counts:
+        docs = docs.drop("n_lines", "n_removed")
     spread = spread_lines(docs, min_sites)
     turned = spread.select(F.bitwise_not("line").alias("turned"), "first")
     rows = _line_rows(docs)
