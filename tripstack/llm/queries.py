@@ -65,7 +65,7 @@ def fingerprint_resistance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def held_out() -> Column:
     """A third of the documents, chosen by checksum, from which no language is learned."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
