@@ -48,16 +48,21 @@ def exact_mean(c: str | Column) -> Column:
     return F.avg(exact(c))
 
 
-def _or_nan(c: str | Column, result: Column) -> Column:
-    """NaN if the group holds one: a decimal has no NaN, so it would vanish from a sum."""
-    return F.when(F.bool_or(F.isnan(_col(c))), F.lit(float("nan"))).otherwise(result)
+def nan_where(flag: str | Column, result: Column) -> Column:
+    """NaN where the flag is true: a decimal has no NaN, so a sum is kept beside a flag that tells whether any value was."""
+    return F.when(_col(flag), F.lit(float("nan"))).otherwise(result)
+
+
+def any_nan(c: str | Column) -> Column:
+    """Aggregate: whether any value is NaN."""
+    return F.bool_or(F.isnan(_col(c)))
 
 
 def rounded_sum(c: str | Column) -> Column:
     """Aggregate: exact sum rounded half away from zero; NaN if any value is."""
-    return _or_nan(c, round_half_up(exact_sum(c)))
+    return nan_where(any_nan(c), round_half_up(exact_sum(c)))
 
 
 def rounded_mean(c: str | Column) -> Column:
     """Aggregate: exact mean rounded half away from zero; NaN if any value is."""
-    return _or_nan(c, round_half_up(exact_mean(c)))
+    return nan_where(any_nan(c), round_half_up(exact_mean(c)))

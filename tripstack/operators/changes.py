@@ -18,21 +18,21 @@ from tripstack.schema import CHANGE_VALUE_COLUMNS
 
 
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per key: the row with the greatest `order` (ties: any one)."""
+    """One row per key: the row with the greatest `order`, nulls least (ties: any one)."""
     others = [c for c in df.columns if c != key]
     return (
         df.groupBy(key)
-        .agg(F.max_by(F.struct(*others), F.col(order)).alias("row"))
+        .agg(F.max_by(F.struct(*others), F.struct(order)).alias("row"))
         .select(key, *[F.col(f"row.{c}").alias(c) for c in others])
     )
 
 
 def earliest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per key: the row with the smallest `order` (ties: any one)."""
+    """One row per key: the row with the smallest `order`, nulls last (ties: any one)."""
     others = [c for c in df.columns if c != key]
     return (
         df.groupBy(key)
-        .agg(F.min_by(F.struct(*others), F.col(order)).alias("row"))
+        .agg(F.min_by(F.struct(*others), F.struct(F.col(order).isNull(), order)).alias("row"))
         .select(key, *[F.col(f"row.{c}").alias(c) for c in others])
     )
 

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstack.functions import exact, round_half_up, rounded_mean, rounded_sum, trip_date
+from tripstack.functions import any_nan, exact, nan_where, rounded_mean, rounded_sum, trip_date
 from tripstack.operators.summaries import merged_mean, merged_sum, partial_sums, revenue_by_keys
 
 ROUTE = ("pickup_zip", "dropoff_zip")
@@ -98,7 +98,7 @@ def monthly_revenue_rollup(silver: DataFrame) -> DataFrame:
     pieces = (
         silver.withColumn("month", F.trunc(trip_date("tpep_pickup_datetime"), "month"))
         .groupBy("month", "pickup_zip")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(exact("fare_amount")).alias("fare"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(exact("fare_amount")).alias("fare_sum"), any_nan("fare_amount").alias("fare_nan"))
     )
     level = (
         F.when(F.grouping_id() == 0, F.lit("month_zip")).when(F.grouping_id() == 1, F.lit("month")).otherwise(F.lit("all"))
@@ -106,20 +106,20 @@ def monthly_revenue_rollup(silver: DataFrame) -> DataFrame:
     return pieces.rollup("month", "pickup_zip").agg(
         level.alias("level"),
         F.sum("n").alias("total_trips"),
-        round_half_up(F.sum("fare")).alias("total_fare_revenue"),
+        merged_sum("fare").alias("total_fare_revenue"),
     ).select("level", "month", "pickup_zip", "total_trips", "total_fare_revenue")
 
 
 def revenue_cube_vendor_payment(silver: DataFrame) -> DataFrame:
     """Trips and revenue for every grouping set of vendor and payment type."""
     pieces = silver.groupBy("vendor_id", "payment_type").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(exact("fare_amount")).alias("fare")
+        F.count(F.lit(1)).alias("n"), F.sum(exact("fare_amount")).alias("fare_sum"), any_nan("fare_amount").alias("fare_nan")
     )
     return pieces.cube("vendor_id", "payment_type").agg(
         (F.grouping("vendor_id") == 0).alias("by_vendor"),
         (F.grouping("payment_type") == 0).alias("by_payment"),
         F.sum("n").alias("total_trips"),
-        round_half_up(F.sum("fare")).alias("total_fare_revenue"),
+        merged_sum("fare").alias("total_fare_revenue"),
     ).select("by_vendor", "by_payment", "vendor_id", "payment_type", "total_trips", "total_fare_revenue")
 
 
@@ -144,7 +144,7 @@ def vendor_daily_share(silver: DataFrame) -> DataFrame:
         with_date(silver)
         .filter(F.col("trip_date").isNotNull())
         .groupBy("trip_date", "vendor_id")
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum(exact("fare_amount")).alias("fare"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum(exact("fare_amount")).alias("fare"), any_nan("fare_amount").alias("nan"))
     )
     day = Window.partitionBy("trip_date")
     day_fare = F.sum("fare").over(day)
@@ -153,7 +153,7 @@ def vendor_daily_share(silver: DataFrame) -> DataFrame:
         "vendor_id",
         "trips",
         (F.col("trips") / F.sum("trips").over(day)).alias("trip_share"),
-        F.when(day_fare != 0, F.col("fare").cast("double") / day_fare.cast("double")).alias("revenue_share"),
+        nan_where(F.bool_or("nan").over(day), F.when(day_fare != 0, F.col("fare").cast("double") / day_fare.cast("double"))).alias("revenue_share"),
     )
 
 
@@ -163,12 +163,11 @@ def gold_revision_diff(silver: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     'Before' counts silver rows landed by the cutoff, 'after' all of them.
     """
     early = F.col("landed_at") <= F.lit(cutoff)
-    fare = exact("fare_amount")
     cells = with_date(silver).groupBy("trip_date", "pickup_zip").agg(
         F.count_if(early).alias("trips_before"),
         F.count(F.lit(1)).alias("trips_after"),
-        round_half_up(F.sum(F.when(early, fare))).alias("revenue_before"),
-        round_half_up(F.sum(fare)).alias("revenue_after"),
+        rounded_sum(F.when(early, F.col("fare_amount"))).alias("revenue_before"),
+        rounded_sum("fare_amount").alias("revenue_after"),
     )
     changed = (F.col("trips_before") != F.col("trips_after")) | ~F.col("revenue_before").eqNullSafe(F.col("revenue_after"))
     return cells.filter(changed)
@@ -179,7 +178,7 @@ def tip_rate_by_zip(silver: DataFrame) -> DataFrame:
     card = silver.filter((F.col("payment_type") == 1) & (F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull())
     return card.groupBy("pickup_zip").agg(
         F.count(F.lit(1)).alias("trips"),
-        (F.sum(exact("tip_amount")).cast("double") / F.sum(exact("fare_amount")).cast("double")).alias("tip_rate"),
+        nan_where(any_nan("tip_amount") | any_nan("fare_amount"), F.try_divide(F.sum(exact("tip_amount")).cast("double"), F.sum(exact("fare_amount")).cast("double"))).alias("tip_rate"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstack.functions import exact, round_half_up, rounded_mean, rounded_sum, trip_date
+from tripstack.functions import any_nan, exact, nan_where, round_half_up, rounded_mean, rounded_sum, trip_date
 
 
 def with_trip_date(df: DataFrame, source: str = "tpep_pickup_datetime") -> DataFrame:
@@ -74,7 +74,7 @@ def _pieces(column: str, name: str) -> list[Column]:
     return [
         F.sum(exact(column)).alias(f"{name}_sum"),
         F.count(column).alias(f"{name}_n"),
-        F.bool_or(F.isnan(column)).alias(f"{name}_nan"),
+        any_nan(column).alias(f"{name}_nan"),
     ]
 
 
@@ -90,12 +90,12 @@ def partial_sums(silver: DataFrame, keys: list[str]) -> DataFrame:
 
 def merged_sum(name: str) -> Column:
     """Aggregate over `partial_sums` rows: the rounded sum; NaN if any value was."""
-    return F.when(F.bool_or(f"{name}_nan"), float("nan")).otherwise(round_half_up(F.sum(f"{name}_sum")))
+    return nan_where(F.bool_or(f"{name}_nan"), round_half_up(F.sum(f"{name}_sum")))
 
 
 def merged_mean(name: str) -> Column:
     """Aggregate over `partial_sums` rows: the rounded mean; NaN if any value was."""
-    return F.when(F.bool_or(f"{name}_nan"), float("nan")).otherwise(round_half_up(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n"))))
+    return nan_where(F.bool_or(f"{name}_nan"), round_half_up(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n"))))
 
 
 def merged_revenue(pieces: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstack.functions import exact, round_half_up, rounded_mean, rounded_sum, trip_date
+from tripstack.functions import any_nan, exact, nan_where, round_half_up, rounded_mean, rounded_sum, trip_date
 from tripstack.plans.environment import ensure_checkpoint_dir
 
 MICROS_PER_MINUTE = 60_000_000
@@ -30,12 +30,12 @@ def small_table(df: DataFrame) -> DataFrame:
 
 
 def daily_pieces(silver: DataFrame) -> DataFrame:
-    """Per non-null pickup day: trips and the exact fare sum."""
+    """Per non-null pickup day: trips, the exact fare sum, and whether any fare is NaN."""
     return (
         silver.withColumn("trip_date", trip_date("tpep_pickup_datetime"))
         .filter(F.col("trip_date").isNotNull())
         .groupBy("trip_date")
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum(exact("fare_amount")).alias("fare"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum(exact("fare_amount")).alias("fare"), any_nan("fare_amount").alias("nan"))
     )
 
 
@@ -48,7 +48,7 @@ def rolling_revenue(silver: DataFrame, days: int = 7) -> DataFrame:
     """
     daily = daily_pieces(silver)
     spread = daily.select(
-        F.posexplode(F.sequence("trip_date", F.date_add("trip_date", days - 1))).alias("offset", "target"), "trips", "fare"
+        F.posexplode(F.sequence("trip_date", F.date_add("trip_date", days - 1))).alias("offset", "target"), "trips", "fare", "nan"
     )
     own = F.col("offset") == 0
     return (
@@ -56,14 +56,16 @@ def rolling_revenue(silver: DataFrame, days: int = 7) -> DataFrame:
         .agg(
             F.max(own.cast("int")).alias("occurs"),
             F.sum(F.when(own, F.col("fare"))).alias("day_fare"),
+            F.bool_or(own & F.col("nan")).alias("day_nan"),
             F.sum("fare").alias("fare_w"),
+            F.bool_or("nan").alias("nan_w"),
             F.sum("trips").alias("trips_w"),
         )
         .filter(F.col("occurs") == 1)
         .select(
             F.col("target").alias("trip_date"),
-            round_half_up("day_fare").alias("day_revenue"),
-            round_half_up("fare_w").alias(f"revenue_{days}d"),
+            nan_where("day_nan", round_half_up("day_fare")).alias("day_revenue"),
+            nan_where("nan_w", round_half_up("fare_w")).alias(f"revenue_{days}d"),
             F.col("trips_w").alias(f"trips_{days}d"),
         )
     )
@@ -80,24 +82,25 @@ def revenue_day_over_day(silver: DataFrame) -> DataFrame:
         silver.withColumn("trip_date", trip_date("tpep_pickup_datetime"))
         .filter(F.col("trip_date").isNotNull() & F.col("pickup_zip").isNotNull())
         .groupBy("pickup_zip", "trip_date")
-        .agg(F.round(F.sum(exact("fare_amount")), 2).alias("rev"))
+        .agg(F.struct(F.round(F.sum(exact("fare_amount")), 2).alias("sum"), any_nan("fare_amount").alias("nan")).alias("rev"))
     )
+    none = F.lit(None).cast(cur.schema["rev"].dataType)
     both = cur.select(
         "pickup_zip",
         F.inline(
             F.array(
-                F.struct(F.col("trip_date").alias("day"), F.col("rev").alias("rev"), F.lit(None).cast(cur.schema["rev"].dataType).alias("prev_rev")),
-                F.struct(F.date_add("trip_date", 1).alias("day"), F.lit(None).cast(cur.schema["rev"].dataType).alias("rev"), F.col("rev").alias("prev_rev")),
+                F.struct(F.col("trip_date").alias("day"), F.col("rev").alias("rev"), none.alias("prev_rev")),
+                F.struct(F.date_add("trip_date", 1).alias("day"), none.alias("rev"), F.col("rev").alias("prev_rev")),
             )
         ),
     )
-    paired = both.groupBy("pickup_zip", "day").agg(F.max("rev").alias("rev"), F.max("prev_rev").alias("prev_rev")).filter(F.col("rev").isNotNull())
+    paired = both.groupBy("pickup_zip", "day").agg(F.max("rev").alias("rev"), F.max("prev_rev").alias("prev_rev")).filter(F.col("rev.sum").isNotNull() | F.col("rev.nan"))
     return paired.select(
         "pickup_zip",
         F.col("day").alias("trip_date"),
-        F.col("rev").cast("double").alias("revenue"),
-        F.col("prev_rev").cast("double").alias("prev_revenue"),
-        round_half_up(F.col("rev") - F.col("prev_rev")).alias("change"),
+        nan_where("rev.nan", F.col("rev.sum").cast("double")).alias("revenue"),
+        nan_where("prev_rev.nan", F.col("prev_rev.sum").cast("double")).alias("prev_revenue"),
+        F.when(F.col("prev_rev").isNotNull(), nan_where(F.col("rev.nan") | F.col("prev_rev.nan"), round_half_up(F.col("rev.sum") - F.col("prev_rev.sum")))).alias("change"),
     )
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstack.functions import exact, round_half_up, trim_spaces, trip_date, upper_unicode
+from tripstack.functions import any_nan, exact, nan_where, round_half_up, rounded_sum, trim_spaces, trip_date, upper_unicode
 from tripstack.operators import changes
 from tripstack.operators.quality import TRIP_RULES, drop_rules, keep_passing
 from tripstack.plans import sqltext as sql
@@ -59,7 +59,7 @@ def silver_trip_quarantine_by_day(spark: SparkSession, source_dir: str) -> DataF
     dated = source_trips(spark, source_dir).withColumn("trip_date", trip_date("tpep_pickup_datetime"))
     wide = dated.groupBy("trip_date").agg(
         *[F.count_if(~r.passed()).alias(f"{r.name}_rows") for r in rules],
-        *[round_half_up(F.sum(F.when(~r.passed(), exact("fare_amount")))).alias(f"{r.name}_fare") for r in rules],
+        *[rounded_sum(F.when(~r.passed(), F.col("fare_amount"))).alias(f"{r.name}_fare") for r in rules],
     )
     rows = [F.struct(F.lit(r.name).alias("rule"), F.col(f"{r.name}_rows").alias("quarantined_rows"), F.col(f"{r.name}_fare").alias("total_fare")) for r in rules]
     return wide.select("trip_date", F.inline(F.array(*rows)))
@@ -103,12 +103,14 @@ FROM landed WINDOW w AS (PARTITION BY trip_date ORDER BY days_after)
 def revenue_completeness_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup day and days until landing: the trips and revenue known by then."""
     silver = silver_from_source(spark, source_dir).withColumn("trip_date", trip_date("tpep_pickup_datetime")).where("trip_date is not null")
-    landed = silver.groupBy("trip_date", F.datediff(trip_date("landed_at"), "trip_date").alias("days_after")).agg(F.count(F.lit(1)).alias("n"), F.sum(exact("fare_amount")).alias("fare"))
+    landed = silver.groupBy("trip_date", F.datediff(trip_date("landed_at"), "trip_date").alias("days_after")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(exact("fare_amount")).alias("fare"), any_nan("fare_amount").alias("nan")
+    )
     so_far = Window.partitionBy("trip_date").orderBy("days_after")
     fare, total = F.sum("fare").over(so_far), F.sum("fare").over(Window.partitionBy("trip_date")).cast("double")
     return landed.select(
-        "trip_date", "days_after", F.sum("n").over(so_far).alias("trips_so_far"), round_half_up(fare).alias("revenue_so_far"),
-        F.when(total != 0, fare.cast("double") / total).alias("revenue_share"),
+        "trip_date", "days_after", F.sum("n").over(so_far).alias("trips_so_far"), nan_where(F.bool_or("nan").over(so_far), round_half_up(fare)).alias("revenue_so_far"),
+        nan_where(F.bool_or("nan").over(Window.partitionBy("trip_date")), F.when(total != 0, fare.cast("double") / total)).alias("revenue_share"),
     )
 
 
@@ -133,10 +135,10 @@ def skipped_commit_impact_by_day(spark: SparkSession, source_dir: str) -> DataFr
     columns = ["tpep_pickup_datetime", "trip_distance", "fare_amount"]
     sides = changes.append_only_commits(log).select(*columns, F.lit(True).alias("loaded")).union(current.select(*columns, F.lit(False)))
     kept = keep_passing(sides.withColumn("tpep_dropoff_datetime", F.col("tpep_pickup_datetime")), TRIP_RULES)
-    fare = exact("fare_amount")
+    fare = F.col("fare_amount")
     return kept.groupBy(trip_date("tpep_pickup_datetime").alias("trip_date")).agg(
         F.count_if("loaded").alias("loaded_trips"), F.count_if(~F.col("loaded")).alias("current_trips"),
-        round_half_up(F.sum(F.when(F.col("loaded"), fare))).alias("loaded_revenue"), round_half_up(F.sum(F.when(~F.col("loaded"), fare))).alias("current_revenue"),
+        rounded_sum(F.when(F.col("loaded"), fare)).alias("loaded_revenue"), rounded_sum(F.when(~F.col("loaded"), fare)).alias("current_revenue"),
     )
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstack.functions import exact, round_half_up, trip_date
+from tripstack.functions import any_nan, exact, nan_where, round_half_up, trip_date
 from tripstack.operators import changes, lookups
 from tripstack.plans import layers
 from tripstack.schema import CHANGE_LOG_TYPES, struct_type
@@ -100,7 +100,7 @@ def start_daily_totals(silver_stream: DataFrame, out: BatchTable, checkpoint: st
     totals = (
         silver_stream.withColumn("trip_date", trip_date("tpep_pickup_datetime"))
         .groupBy("trip_date")
-        .agg(F.count(F.lit(1)).alias("total_trips"), F.sum(exact("fare_amount")).alias("fare"))
+        .agg(F.count(F.lit(1)).alias("total_trips"), F.sum(exact("fare_amount")).alias("fare"), any_nan("fare_amount").alias("nan"))
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -111,8 +111,8 @@ def start_daily_totals(silver_stream: DataFrame, out: BatchTable, checkpoint: st
 
 
 def daily_totals(spark: SparkSession, out: BatchTable) -> DataFrame:
-    latest = changes.latest_per_key(out.read(spark).select("trip_date", "batch_id", "total_trips", "fare"), "trip_date", "batch_id")
-    return latest.select("trip_date", "total_trips", round_half_up("fare").alias("total_fare_revenue"))
+    latest = changes.latest_per_key(out.read(spark).select("trip_date", "batch_id", "total_trips", "fare", "nan"), "trip_date", "batch_id")
+    return latest.select("trip_date", "total_trips", nan_where("nan", round_half_up("fare")).alias("total_fare_revenue"))
 
 
 def hourly_zip_counts(silver_stream: DataFrame, delay: str = "1 day") -> DataFrame:
