@@ -19,6 +19,7 @@ import math
 import time
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -155,8 +156,7 @@ def triggered_refresh(
 
 
 def _refresh(spark: SparkSession, env: Environment, trips: TripTables, source: DataFrame, store: Callable, source_dir: str) -> DataFrame:
-    load_pending(spark, trips, source, store)
-    refresh_vendors(spark, env, source_dir)
+    together(partial(load_pending, spark, trips, source, store), partial(refresh_vendors, spark, env, source_dir))
     hops.refresh_gold(spark, trips)
     trips.publish(spark)
     return layer_counts(spark, env)
