@@ -8,12 +8,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstack.llm.arrays import slabs
-from tripstack.llm.encoding import id_encoder
+from tripstack.llm.encoding import text_encoder
 
 #: Bytes of text whose pieces are packed together, over a thousand sequences of 2048 tokens; each group wastes about one.
 GROUP_BYTES = 10 << 20
@@ -21,26 +20,23 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def _piece_rows(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end: int) -> Iterator[pa.RecordBatch]:
-    encoder = id_encoder(tokenizer)
-    closing = end.to_bytes(4, "little")
-    for batch in slabs(batches, size=2 << 20):
-        texts = pc.fill_null(batch.column("text"), "").to_pylist()
-        row, piece, start, length, crc = [], [], [], [], []
-        for number, found in enumerate(encoder.values(texts)):
-            ids = b"".join(found) + closing
-            total = len(ids) // 4
-            at, stop, part = 0, total % capacity or min(total, capacity), 0
-            while at < total:
-                row.append(number)
-                piece.append(part)
-                start.append(at)
-                length.append(stop - at)
-                crc.append(zlib.crc32(ids[4 * at : 4 * stop]))
-                at, stop, part = stop, stop + capacity, part + 1
+    encoder = text_encoder(tokenizer)
+    for batch in slabs(batches, size=4 << 20):
+        ids, bounds = encoder.encode(batch.column("text"))
+        ids = np.insert(ids, bounds[1:], end).astype("<u4", copy=False)
+        bounds = bounds + np.arange(len(bounds))
+        total = np.diff(bounds)
+        pieces = -(-total // capacity)
+        row = np.repeat(np.arange(len(batch)), pieces)
+        piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        # The first piece takes what full ones leave over.
+        first = (total - (pieces - 1) * capacity)[row]
+        start = np.where(piece == 0, 0, first + (piece - 1) * capacity)
+        length = np.where(piece == 0, first, capacity)
+        low = bounds[row] + start
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id").take(pa.array(row, pa.int64())),
-            "piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
-            "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(crc, pa.int64()),
+            "doc_id": batch.column("doc_id").take(pa.array(row)), "piece": piece.astype(np.int32), "start": start, "length": length,
+            "ids_crc32": np.fromiter((zlib.crc32(ids[a:b]) for a, b in zip(low.tolist(), (low + length).tolist())), np.int64, len(row)),
         })
 
 

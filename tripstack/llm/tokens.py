@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstack.llm.arrays import slabs
-from tripstack.llm.encoding import count_encoder
+from tripstack.llm.encoding import text_encoder
 
 
 def _count_rows(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    encoder = count_encoder(tokenizer)
+    encoder = text_encoder(tokenizer)
     for batch in slabs(batches):
-        texts = pc.fill_null(batch.column("text"), "")
+        _, bounds = encoder.encode(batch.column("text"))
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"),
-            "n_bytes": pc.binary_length(texts).cast(pa.int64()),
-            "n_tokens": np.fromiter(map(sum, encoder.values(texts.to_pylist())), np.int64, len(batch)),
+            "n_bytes": pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64()),
+            "n_tokens": np.diff(bounds),
         })
 
 
