@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same_rows, duck, rows_of
-from tripstack.plans import jobs, monitoring, reports
+from tripstack.plans import jobs, monitoring, reports, trip_facts
 
 CASES = {
     "gold_revenue_by_day_zip": (jobs.gold_revenue_by_day_zip, jobs.GOLD_REVENUE_BY_DAY_ZIP_SQL),
@@ -47,6 +47,9 @@ CASES = {
     "revenue_completeness_by_day": (monitoring.revenue_completeness_by_day, monitoring.REVENUE_COMPLETENESS_BY_DAY_SQL),
     "skipped_commit_impact_by_day": (monitoring.skipped_commit_impact_by_day, monitoring.SKIPPED_COMMIT_IMPACT_BY_DAY_SQL),
     "peak_trips_under_way": (monitoring.peak_trips_under_way, monitoring.PEAK_TRIPS_UNDER_WAY_SQL),
+    "source_column_profile_by_day": (monitoring.source_column_profile_by_day, monitoring.SOURCE_COLUMN_PROFILE_BY_DAY_SQL),
+    "zip_cab_balance_by_hour": (monitoring.zip_cab_balance_by_hour, monitoring.ZIP_CAB_BALANCE_BY_HOUR_SQL),
+    "gold_trip_facts": (trip_facts.gold_trip_facts, trip_facts.GOLD_TRIP_FACTS_SQL),
     "silver_trip_rows": (jobs.silver_from_source, jobs.SILVER_TRIPS_SQL),
     "trip_time_columns": (jobs.trip_time_columns, jobs.TRIP_TIME_COLUMNS_SQL),
     "trip_rule_flags": (jobs.trip_rule_flags, jobs.TRIP_RULE_FLAGS_SQL),

@@ -71,3 +71,16 @@ def vendor_conflicts(vendors: DataFrame) -> DataFrame:
         )
         .filter(F.col("variants") >= 2)
     )
+
+
+def with_vendor_in_force(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """Add `held`, the vendor's version (`version_id`, `name`) in force at each trip's pickup, or null.
+
+    A vendor's versions are gathered in one row, latest first, so the join never
+    multiplies trips; each trip takes the first version that was in force.
+    """
+    version = F.struct("valid_from", "version_id", "valid_to", trim_spaces("vendor_name").alias("name"))
+    versions = history.where("vendor_id is not null").groupBy("vendor_id").agg(F.sort_array(F.collect_list(version), asc=False).alias("versions"))
+    at = F.col("tpep_pickup_datetime")
+    held = F.get(F.filter("versions", lambda v: (v["valid_from"] <= at) & (v["valid_to"].isNull() | (at < v["valid_to"]))), F.lit(0))
+    return trips.join(versions, "vendor_id", "left").withColumn("held", held).drop("versions")

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tripstack.functions import any_nan, exact, nan_where, round_half_up, rounded_sum, trim_spaces, trip_date, upper_unicode
 from tripstack.operators import changes
+from tripstack.operators.lookups import with_vendor_in_force
 from tripstack.operators.quality import TRIP_RULES, drop_rules, keep_passing
 from tripstack.plans import sqltext as sql
 from tripstack.plans.jobs import silver_from_source, source_trips
+from tripstack.schema import TRIP_COLUMNS
 from tripstack.sources import tables
 
 PAYMENT_TYPES = {"CREDIT CARD": 1, "CASH": 2, "NO CHARGE": 3, "DISPUTE": 4, "UNKNOWN": 5}
@@ -75,18 +77,9 @@ QUALIFY row_number() OVER (PARTITION BY n ORDER BY valid_from DESC, version_id D
 
 
 def trip_vendor_as_of_pickup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every silver trip with the vendor name in force at its pickup.
-
-    A vendor's versions are gathered in one row, latest first, so a join never
-    multiplies trips; each trip takes the first version that was in force.
-    """
-    history = tables.read_table(spark, source_dir, "vendor_history").where("vendor_id is not null")
-    version = F.struct("valid_from", "version_id", "valid_to", trim_spaces("vendor_name").alias("name"))
-    versions = history.groupBy("vendor_id").agg(F.sort_array(F.collect_list(version), asc=False).alias("versions"))
+    """Every silver trip with the vendor name in force at its pickup."""
     trips = silver_from_source(spark, source_dir).select("trip_id", "landed_at", "vendor_id", "tpep_pickup_datetime")
-    at = F.col("tpep_pickup_datetime")
-    held = F.get(F.filter("versions", lambda v: (v["valid_from"] <= at) & (v["valid_to"].isNull() | (at < v["valid_to"]))), F.lit(0))
-    joined = trips.join(versions, "vendor_id", "left").withColumn("held", held)
+    joined = with_vendor_in_force(trips, tables.read_table(spark, source_dir, tables.VENDOR_HISTORY))
     return joined.select(*trips.columns, F.col("held.version_id").alias("version_id"), F.col("held.name").alias("vendor_name_clean"))
 
 
@@ -168,3 +161,47 @@ def peak_trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
     levels = moments.join(before, "hour").select("t", level.alias("n"))
     peaks = levels.groupBy(trip_date("t").alias("service_date")).agg(F.max("n").alias("peak_trips"), F.min_by("t", F.struct(-F.col("n"), "t")).alias("peak_at"))
     return peaks.where("peak_trips > 0")
+
+
+SOURCE_COLUMN_PROFILE_BY_DAY_SQL = " UNION ALL ".join(
+    f"SELECT CAST(landed_at AS DATE), '{c}', count(*), count(*) - count({c}), count(DISTINCT {c}) FROM trip_records GROUP BY 1"
+    for c in TRIP_COLUMNS if c != "landed_at"
+)
+
+
+def source_column_profile_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing day and source column: rows, nulls and distinct values, to spot a field that was emptied or froze.
+
+    Equal values are counted together before they are shuffled, so a frozen or empty
+    column costs little.
+    """
+    trips = source_trips(spark, source_dir)
+    # A value's text tells it from all others once negative zero is made plain.
+    texts = {c: (F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).cast("string") for c, kind in trips.dtypes if c != "landed_at"}
+    fields = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), text.alias("value")) for c, text in texts.items()]))
+    values = trips.select(trip_date("landed_at").alias("landed_date"), fields).groupBy("landed_date", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return values.groupBy("landed_date", "column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_rows"), F.count("value").alias("distinct_values")
+    )
+
+
+ZIP_CAB_BALANCE_BY_HOUR_SQL = f"""
+WITH {_SILVER}, moves AS (
+  SELECT date_trunc('hour', tpep_pickup_datetime) AS hour, pickup_zip AS zip, 1 AS departed, 0 AS arrived FROM silver
+  UNION ALL SELECT date_trunc('hour', tpep_dropoff_datetime), dropoff_zip, 0, 1 FROM silver),
+hours AS (SELECT hour, zip, sum(departed) AS d, sum(arrived) AS a FROM moves WHERE hour IS NOT NULL AND zip IS NOT NULL GROUP BY 1, 2)
+SELECT hour, zip, CAST(d AS BIGINT), CAST(a AS BIGINT), CAST(sum(a - d) OVER (PARTITION BY zip, CAST(hour AS DATE) ORDER BY hour) AS BIGINT) FROM hours
+"""
+
+
+def zip_cab_balance_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per clock hour and zip: trips that left and arrived, and how many more cabs came than went since midnight."""
+    sides = [("tpep_pickup_datetime", "pickup_zip", 0), ("tpep_dropoff_datetime", "dropoff_zip", 1)]
+    moves = F.inline(F.array(*[
+        F.struct(F.date_trunc("hour", at).cast("timestamp_ntz").alias("hour"), F.col(place).alias("zip"), F.lit(arrived).alias("arrived")) for at, place, arrived in sides
+    ]))
+    hours = silver_from_source(spark, source_dir).select(moves).where("hour is not null and zip is not null").groupBy("hour", "zip").agg(
+        F.count_if(F.col("arrived") == 0).alias("departures"), F.count_if(F.col("arrived") == 1).alias("arrivals")
+    )
+    since_midnight = Window.partitionBy("zip", trip_date("hour")).orderBy("hour")
+    return hours.withColumn("day_balance", F.sum(F.col("arrivals") - F.col("departures")).over(since_midnight))

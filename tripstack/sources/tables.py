@@ -16,6 +16,7 @@ TRIP_CHANGE_LOG = "trip_change_log"
 TRIP_CSV_LINES = "trip_csv_lines"
 VENDOR_MASTER = "vendor_master"
 ZIP_ZONES = "zip_zones"
+VENDOR_HISTORY = "vendor_history"
 #: Bytes of source files that a stream takes in one batch; a batch holds one file at least.
 BYTES_PER_BATCH = 256 << 30
 
