@@ -86,6 +86,8 @@ def slabs(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = S
             stop = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(at, stop - at)
             at = stop
+    # The worker process stays for later tasks and shares the executor's memory.
+    pa.default_memory_pool().release_unused()
 
 
 class Words:
