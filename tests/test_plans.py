@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from tripstack.plans import jobs, reports
+from tripstack.plans import jobs, monitoring, reports
 
 
 def _plan(df) -> str:
@@ -35,6 +35,20 @@ def test_partial_aggregation_before_shuffle(spark, sf0001):
     assert "partial_count" in plan and "partial_sum" in plan
 
 
+def test_column_profile_counts_each_column_by_itself(spark, tmp_path):
+    rows = [(1, 0.0, "a", True), (2, -0.0, "A", True), (3, float("nan"), "", True), (3, float("nan"), None, True), (None, None, "a", False)]
+    spark.createDataFrame(rows, "trip_id bigint, fare_amount double, flag string, early boolean").selectExpr(
+        "trip_id", "fare_amount", "flag", "cast(null as int) zip", "if(early, timestamp_ntz'2026-01-01 23:59:59.999999', timestamp_ntz'2026-01-02 00:00:00') landed_at"
+    ).write.parquet(f"{tmp_path}/trip_records.parquet")
+    profile = monitoring.source_column_profile_by_day(spark, str(tmp_path))
+    assert {(r.landed_date.day, *r[1:]) for r in profile.collect()} == {
+        (1, "trip_id", 4, 0, 3), (1, "fare_amount", 4, 0, 2), (1, "flag", 4, 1, 3), (1, "zip", 4, 4, 0),
+        (2, "trip_id", 1, 1, 0), (2, "fare_amount", 1, 1, 0), (2, "flag", 1, 0, 1), (2, "zip", 1, 1, 0),
+    }
+    read = re.findall(r"ReadSchema: struct<([^>]*)>", _plan(profile))
+    assert len(read) == 4 and all(schema.count(":") == 2 for schema in read)
+
+
 REPORTS = [
     (name, fn)
     for mod in (jobs, reports)

@@ -5,6 +5,8 @@ The *_SQL constants state the same reports in DuckDB SQL; the tests compare both
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -173,16 +175,20 @@ def source_column_profile_by_day(spark: SparkSession, source_dir: str) -> DataFr
     """Per landing day and source column: rows, nulls and distinct values, to spot a field that was emptied or froze.
 
     Equal values are counted together before they are shuffled, so a frozen or empty
-    column costs little.
+    column costs little.  Each column is read and counted by itself, so a task never
+    holds the values of more than one.
     """
     trips = source_trips(spark, source_dir)
-    # A value's text tells it from all others once negative zero is made plain.
-    texts = {c: (F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).cast("string") for c, kind in trips.dtypes if c != "landed_at"}
-    fields = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), text.alias("value")) for c, text in texts.items()]))
-    values = trips.select(trip_date("landed_at").alias("landed_date"), fields).groupBy("landed_date", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return values.groupBy("landed_date", "column_name").agg(
+    return reduce(DataFrame.union, [_column_profile(trips, c) for c in trips.columns if c != "landed_at"])
+
+
+def _column_profile(trips: DataFrame, column: str) -> DataFrame:
+    # Days are numbers until the end: results grouped by the same column would be joined up in one task, with the memory of all.
+    values = trips.groupBy(F.unix_date(trip_date("landed_at")).alias("day"), F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    days = values.groupBy("day").agg(
         F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_rows"), F.count("value").alias("distinct_values")
     )
+    return days.select(F.date_from_unix_date("day").alias("landed_date"), F.lit(column).alias("column_name"), "rows", "null_rows", "distinct_values")
 
 
 ZIP_CAB_BALANCE_BY_HOUR_SQL = f"""
